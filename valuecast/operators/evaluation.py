@@ -208,8 +208,9 @@ def histogram_equal_bins(values: DataFrame, group: Sequence[str], col: str,
                            .otherwise(idx).cast("bigint"))
                .groupBy(*group, "bin").agg(F.count("*").alias("players")))
     all_bins = rng.select(*group, "lo", "hi",
-                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
-                          .cast("bigint").alias("bin"))
+                          F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                               F.lit(bins - 1).cast("bigint")))
+                          .alias("bin"))
     bw = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     return (all_bins.join(counted, [*group, "bin"], "left")
             .select(*group, "bin",

@@ -124,18 +124,19 @@ def key_overlap(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     union = None
     for i, (_, df, key) in enumerate(tables):
         part = df.select(F.col(key).cast("bigint").alias("_k"),
-                         F.lit(1 << i).cast("bigint").alias("_m")) \
+                         F.lit(1 << i).alias("_m")) \
             .where(F.col("_k").isNotNull())
         union = part if union is None else union.unionByName(part)
     masks = union.groupBy("_k").agg(F.bit_or("_m").alias("_m"))
     aggs = []
     n = len(tables)
     for i in range(n):
-        aggs.append(F.count_if((F.col("_m") & (1 << i)) != 0).alias(f"a{i}"))
+        aggs.append(F.count_if(F.col("_m").bitwiseAND(1 << i) != 0)
+                    .alias(f"a{i}"))
         for j in range(n):
             if i != j:
                 both = (1 << i) | (1 << j)
-                aggs.append(F.count_if((F.col("_m") & both) == both)
+                aggs.append(F.count_if(F.col("_m").bitwiseAND(both) == both)
                             .alias(f"s{i}_{j}"))
     wide = masks.agg(*aggs)
     pairs = [F.struct(F.lit(tables[i][0]).alias("table_a"),
