@@ -1,10 +1,19 @@
 -- Deposits from each five-percentile band of players by lifetime deposits.
+-- Edges interpolate linearly between the values at ranks floor and ceil of
+-- q * (n - 1), evaluated from the nearer end.
 WITH t AS (SELECT client_id, coalesce(sum(deposit_amount_eur), 0) AS total
            FROM finance_hourly GROUP BY client_id),
-e AS (SELECT quantile_cont(total, [0.0, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5,
-                                   0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95, 1.0]) AS edges FROM t),
+s AS (SELECT total, row_number() OVER (ORDER BY total) - 1 AS rk FROM t),
+n AS (SELECT count(*) AS n FROM t),
+q AS (SELECT range AS i, range / 20 AS q FROM range(0, 21)),
+p AS (SELECT i, q * (n - 1) AS pos, floor(q * (n - 1))::BIGINT AS lo,
+             ceil(q * (n - 1))::BIGINT AS hi FROM q, n),
+v AS (SELECT p.i, p.pos - p.lo AS f, a.total AS va, b.total AS vb
+      FROM p JOIN s a ON a.rk = p.lo JOIN s b ON b.rk = p.hi),
+e AS (SELECT list(CASE WHEN f >= 0.5 THEN vb - (vb - va) * (1 - f)
+                       ELSE va + (vb - va) * f END ORDER BY i) AS edges FROM v),
 b AS (SELECT t.total, len(list_filter(e.edges, lambda x: x < t.total)) AS band FROM t, e),
-n AS (SELECT range + 1 AS band FROM range(0, 20))
-SELECT n.band, ((n.band - 1) * 5)::VARCHAR || '-' || (n.band * 5)::VARCHAR || 'th' AS label,
+k AS (SELECT range + 1 AS band FROM range(0, 20))
+SELECT k.band, ((k.band - 1) * 5)::VARCHAR || '-' || (k.band * 5)::VARCHAR || 'th' AS label,
        count(b.total) AS players, coalesce(sum(b.total), 0) AS deposit_total
-FROM n LEFT JOIN b ON b.band = n.band GROUP BY n.band
+FROM k LEFT JOIN b ON b.band = k.band GROUP BY k.band

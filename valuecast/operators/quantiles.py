@@ -92,10 +92,17 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
     out: list[float | None] = []
     for i, (_, _, frac) in enumerate(ranks):
         at_lo, at_hi = found[i]
-        out.append(at_lo + (at_hi - at_lo) * frac)
+        out.append(_lerp(at_lo, at_hi, frac))
     return out
 
 
+def _lerp(a: float, b: float, t: float) -> float:
+    """Linear interpolation evaluated from the nearer end, as common
+    numerical libraries do, so that results agree to the last bit."""
+    diff = b - a
+    return b - diff * (1.0 - t) if t >= 0.5 else a + diff * t
+
+
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
     """One interpolated quantile; see :func:`exact_quantiles`."""
     return exact_quantiles(df, col, [q])[0]
