@@ -30,8 +30,15 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
     position ``q * (n - 1)`` of the ascending values (the common "linear"
     definition).  Returns None for every q when there are no values."""
     values = df.select(F.col(col).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v"))
-    qs = [float(q) for q in qs]
+        F.col("v").isNotNull() & ~F.isnan("v")).persist()
+    try:
+        return _exact_quantiles(values, [float(q) for q in qs], accuracy)
+    finally:
+        values.unpersist()
+
+
+def _exact_quantiles(values: DataFrame, qs: list[float], accuracy: int
+                     ) -> list[float | None]:
     slack = 4.0 / accuracy
     brackets = [_rank_bracket(q, 0, slack) for q in qs]
     probes = sorted({p for b in brackets for p in b})
@@ -59,14 +66,14 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
          for i, lo in enumerate(lows)]
         + [F.count_if(F.col("v") <= F.lit(hi)).alias(f"u{i}")
            for i, hi in enumerate(highs)])).first()
+    below = {f"b{i}": checks[f"b{i}"] for i in range(len(qs))}
     for i, (r_lo, r_hi, _) in enumerate(ranks):
         if not (checks[f"b{i}"] <= r_lo and checks[f"u{i}"] > r_hi):
             lows[i], highs[i] = stats["lo"], stats["hi"]
-    below = values.agg(*[F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}")
-                         for i, lo in enumerate(lows)]).first()
+            below[f"b{i}"] = 0
 
     # Distinct values inside the brackets with their counts, ranked per q.
-    spark = df.sparkSession
+    spark = values.sparkSession
     bounds = spark.createDataFrame(
         [(i, float(lows[i]), float(highs[i]), int(below[f"b{i}"]))
          for i in range(len(qs))],
