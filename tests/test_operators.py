@@ -64,7 +64,7 @@ def test_trailing_windows(fin):
                Window("60_days", timedelta(days=60))]
     out = windowed_features(fin, ["client_id"],
                             trailing_slices("timestamp_hour",
-                                            _ts_lit(D(2021, 1, 8)), windows),
+                                            D(2021, 1, 8), windows),
                             METRICS).collect()
     got = {(r.window, r.client_id): (r.deposit_sum, r.deposit_count)
            for r in out}
@@ -81,7 +81,7 @@ def test_anchored_windows(fin):
                Window("30_days", timedelta(days=30))]
     out = windowed_features(rows, ["client_id"],
                             anchored_slices("timestamp_hour",
-                                            F.col("prediction_time"), windows),
+                                            "prediction_time", windows),
                             METRICS).collect()
     got = {(r.window, r.client_id): (r.deposit_sum, r.deposit_count)
            for r in out}
@@ -227,7 +227,7 @@ def test_time_buckets(spark):
 def test_distinct_and_mode(spark):
     df = spark.createDataFrame([(1, D(2021, 1, 1), v) for v in "baba"],
                                "client_id long, ts timestamp, device string")
-    sl = trailing_slices("ts", _ts_lit(D(2021, 1, 2)),
+    sl = trailing_slices("ts", D(2021, 1, 2),
                          [Window("1_day", timedelta(days=1))])
     r = window_category_stats(df, "client_id", sl, ["device"],
                               [("sessions", None)]).first()

@@ -47,7 +47,7 @@ def test_rows_after_cutoff_do_not_matter(spark):
     from valuecast.jobs.finance import FINANCE_METRICS
     before = fin.where(F.col("timestamp_hour") < F.lit(cutoff))
     b = windowed_features(before, ["client_id"],
-                          trailing_slices("timestamp_hour", _ts_lit(cutoff),
+                          trailing_slices("timestamp_hour", cutoff,
                                           CALENDAR_WINDOWS),
                           FINANCE_METRICS,
                           trailing_window_filter("timestamp_hour", cutoff,
@@ -58,7 +58,7 @@ def test_rows_after_cutoff_do_not_matter(spark):
 def test_repartitioning_does_not_change_results(spark):
     root = sf_dir("0.01")
     fin = finance(spark, root)
-    sl = trailing_slices("timestamp_hour", _ts_lit(datetime(2023, 6, 1)),
+    sl = trailing_slices("timestamp_hour", datetime(2023, 6, 1),
                          CALENDAR_WINDOWS)
     m = [Metric("rows", "rows"),
          Metric("deposit_sum", "sum", "deposit_amount_eur")]
@@ -75,7 +75,7 @@ def _plan(df):
 def test_one_shuffle_whatever_the_windows(spark, n_windows):
     fin = finance(spark, sf_dir("0.001"))
     windows = [Window(f"w{i}", timedelta(days=i + 1)) for i in range(n_windows)]
-    sl = trailing_slices("timestamp_hour", _ts_lit(datetime(2023, 6, 1)),
+    sl = trailing_slices("timestamp_hour", datetime(2023, 6, 1),
                          windows)
     df = conditional_aggregate(fin, ["client_id"], sl,
                                [Metric("rows", "rows"),

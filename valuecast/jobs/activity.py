@@ -25,8 +25,7 @@ from valuecast.plans.presets import (ACTIVITY_SOURCES, CALENDAR_WINDOWS,
 
 def _calendar(df: DataFrame, metrics, cutoff: datetime, ts: str = HOUR,
               segments=()) -> DataFrame:
-    end = _ts_lit(cutoff)
-    slices = trailing_slices(ts, end, CALENDAR_WINDOWS)
+    slices = trailing_slices(ts, cutoff, CALENDAR_WINDOWS)
     if segments:
         slices = segment_slices(slices, segments)
     return windowed_features(df, [ENTITY], slices, metrics,
@@ -86,7 +85,7 @@ def session_features(spark: SparkSession, root: str,
     and logout source."""
     s = session_times(spark, root).where(
         trailing_window_filter("start_at", cutoff, CALENDAR_WINDOWS))
-    slices = trailing_slices("start_at", _ts_lit(cutoff), CALENDAR_WINDOWS)
+    slices = trailing_slices("start_at", cutoff, CALENDAR_WINDOWS)
     out = window_category_stats(s, ENTITY, slices, SESSION_CATEGORICALS,
                                 counted=[("sessions", None),
                                          ("tokens", "token")])

@@ -46,8 +46,7 @@ def trailing_finance_features(spark: SparkSession, root: str,
     """Per calendar window ``[cutoff - w, cutoff)`` and player: rows and the
     sums and counts of the four money columns."""
     fin = finance(spark, root)
-    end = _ts_lit(cutoff)
-    slices = trailing_slices(HOUR, end, CALENDAR_WINDOWS)
+    slices = trailing_slices(HOUR, cutoff, CALENDAR_WINDOWS)
     out = windowed_features(fin, [ENTITY], slices, FINANCE_METRICS,
                             trailing_window_filter(HOUR, cutoff,
                                                    CALENDAR_WINDOWS))
@@ -62,9 +61,8 @@ def recent_finance_features(spark: SparkSession, root: str,
     """Per long look-back window ``[as_of - w, +inf)`` and player: deposit and
     withdrawal sums and counts; rows after ``as_of`` count too."""
     fin = finance(spark, root)
-    start = _ts_lit(as_of)
     widest = max(w.length for w in LONG_WINDOWS)
-    slices = open_slices(HOUR, start, LONG_WINDOWS)
+    slices = open_slices(HOUR, as_of, LONG_WINDOWS)
     return windowed_features(fin, [ENTITY], slices, DEPOSIT_METRICS,
                              F.col(HOUR) >= _ts_lit(as_of - widest))
 
@@ -81,7 +79,7 @@ def anchored_finance_features(spark: SparkSession, root: str) -> DataFrame:
               .where((F.col(HOUR) <= F.col("prediction_time"))
                      & (F.col(HOUR) >= F.col("prediction_time")
                         - F.expr(f"INTERVAL {int(widest.total_seconds())} SECONDS"))))
-    slices = anchored_slices(HOUR, F.col("prediction_time"), EARLY_LIFE_WINDOWS)
+    slices = anchored_slices(HOUR, "prediction_time", EARLY_LIFE_WINDOWS)
     out = windowed_features(joined, ["model", ENTITY, "prediction_time"],
                             slices, DEPOSIT_METRICS)
     return out.select("model", "window", ENTITY, "rows", "deposit_sum",
@@ -101,7 +99,7 @@ def weekly_backfill_rows(fin: DataFrame, registered: DataFrame,
     rows = rows.where((F.col(HOUR) >= _ts_lit(start - widest))
                       & (F.col(HOUR) < _ts_lit(end)))
     spread = explode_to_cutoffs(rows, HOUR, start, end, step, widest)
-    slices = trailing_slices(HOUR, F.col("cutoff"), CALENDAR_WINDOWS)
+    slices = trailing_slices(HOUR, "cutoff", CALENDAR_WINDOWS)
     out = windowed_features(spread, ["cutoff", ENTITY], slices,
                             DEPOSIT_METRICS)
     return out.select("cutoff", "window", ENTITY, "rows", "deposit_sum",

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,42 +38,58 @@ class Metric:
 
 @dataclass(frozen=True)
 class Slice:
-    """A labelled condition on rows: a window, possibly within a segment."""
+    """A labelled condition on rows (SQL text): a window, possibly within a
+    segment."""
     labels: tuple[tuple[str, str], ...]
-    cond: Column
+    cond_sql: str
     tag: str
 
-
-def _interval(td: timedelta) -> Column:
-    return F.expr(f"INTERVAL {int(td.total_seconds())} SECONDS")
+    @property
+    def cond(self) -> Column:
+        return F.expr(self.cond_sql)
 
 
 def _ts_lit(t: datetime) -> Column:
     return F.lit(t).cast("timestamp")
 
 
-def trailing_slices(ts: str, end: Column, windows: Sequence[Window]
-                    ) -> list[Slice]:
-    """Windows ``[end - w, end)``."""
+def _ts_sql(end: datetime | str) -> str:
+    """SQL for a window end: a timestamp literal or a column name."""
+    if isinstance(end, datetime):
+        if end.tzinfo is not None:
+            end = end.astimezone(timezone.utc).replace(tzinfo=None)
+        return f"TIMESTAMP '{end.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
+    return f"`{end}`"
+
+
+def _minus(end: str, td: timedelta) -> str:
+    return f"{end} - INTERVAL {int(td.total_seconds())} SECONDS"
+
+
+def trailing_slices(ts: str, end: datetime | str,
+                    windows: Sequence[Window]) -> list[Slice]:
+    """Windows ``[end - w, end)``; ``end`` is a time or a column name."""
+    e = _ts_sql(end)
     return [Slice((("window", w.name),),
-                  (F.col(ts) >= end - _interval(w.length)) & (F.col(ts) < end),
+                  f"(`{ts}` >= {_minus(e, w.length)} AND `{ts}` < {e})",
                   w.name) for w in windows]
 
 
-def anchored_slices(ts: str, end: Column, windows: Sequence[Window]
-                    ) -> list[Slice]:
+def anchored_slices(ts: str, end: datetime | str,
+                    windows: Sequence[Window]) -> list[Slice]:
     """Windows ``[end - w, end]``, closed at both ends."""
+    e = _ts_sql(end)
     return [Slice((("window", w.name),),
-                  (F.col(ts) >= end - _interval(w.length)) & (F.col(ts) <= end),
+                  f"(`{ts}` >= {_minus(e, w.length)} AND `{ts}` <= {e})",
                   w.name) for w in windows]
 
 
-def open_slices(ts: str, as_of: Column, windows: Sequence[Window]
-                ) -> list[Slice]:
+def open_slices(ts: str, as_of: datetime | str,
+                windows: Sequence[Window]) -> list[Slice]:
     """Windows ``[as_of - w, +inf)``: no upper bound."""
-    return [Slice((("window", w.name),),
-                  F.col(ts) >= as_of - _interval(w.length), w.name)
-            for w in windows]
+    e = _ts_sql(as_of)
+    return [Slice((("window", w.name),), f"(`{ts}` >= {_minus(e, w.length)})",
+                  w.name) for w in windows]
 
 
 def segment_slices(slices: Sequence[Slice],
@@ -84,23 +100,23 @@ def segment_slices(slices: Sequence[Slice],
     for label, flag, value in segments:
         for s in slices:
             out.append(Slice((("segment", label),) + s.labels,
-                             s.cond & (F.col(flag) == F.lit(value)),
+                             f"({s.cond_sql} AND `{flag}` = {str(value).lower()})",
                              f"{s.tag}_{label}"))
     return out
 
 
-def _agg_exprs(metric: Metric, cond: Column) -> Column:
+def _agg_sql(metric: Metric, cond: str) -> str:
     if metric.fn == "rows":
-        return F.count_if(cond)
-    x = F.col(metric.col)
+        return f"count_if({cond})"
+    x = f"`{metric.col}`"
     if metric.fn == "sum":
-        return F.sum(F.when(cond, x))
+        return f"sum(CASE WHEN {cond} THEN {x} END)"
     if metric.fn == "count":
-        return F.count(F.when(cond, x))
+        return f"count(CASE WHEN {cond} THEN {x} END)"
     if metric.fn == "sum_bool":
-        return F.sum(F.when(cond, x.cast("int")))
+        return f"sum(CASE WHEN {cond} THEN CAST({x} AS INT) END)"
     if metric.fn == "mean_bool":
-        return F.avg(F.when(cond, x.cast("int")))
+        return f"avg(CASE WHEN {cond} THEN CAST({x} AS INT) END)"
     raise ValueError(f"unknown aggregate {metric.fn!r}")
 
 
@@ -109,32 +125,33 @@ def conditional_aggregate(df: DataFrame, keys: Sequence[str],
                           name_fmt: str = "{metric}_{tag}") -> DataFrame:
     """Wide table: one row per key tuple, one column per metric and slice,
     named by ``name_fmt``.  Windows without rows give NULL (sum included);
-    windows whose rows hold only NULL values give sum 0 and count 0."""
+    windows whose rows hold only NULL values give sum 0 and count 0.
+
+    Expressions are generated as SQL text, so a wide spec costs one parse
+    on the JVM per expression instead of many driver round trips."""
     aggs = []
-    for s in slices:
-        aggs.append(F.count_if(s.cond).alias(f"__rows__{s.tag}"))
-        for m in metrics:
-            if m.fn == "rows":
-                continue
-            aggs.append(_agg_exprs(m, s.cond).alias(f"__{m.name}__{s.tag}"))
-    wide = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys]
-    for s in slices:
-        rows = F.col(f"__rows__{s.tag}")
-        for m in metrics:
+    for i, s in enumerate(slices):
+        aggs.append(f"count_if({s.cond_sql}) AS `__r{i}`")
+        for j, m in enumerate(metrics):
+            if m.fn != "rows":
+                aggs.append(f"{_agg_sql(m, s.cond_sql)} AS `__m{i}_{j}`")
+    wide = df.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
+    cols = [f"`{k}`" for k in keys]
+    for i, s in enumerate(slices):
+        rows = f"`__r{i}`"
+        for j, m in enumerate(metrics):
             out = name_fmt.format(metric=m.name, tag=s.tag)
             if m.fn == "rows":
-                cols.append(F.when(rows > 0, rows).alias(out))
-                continue
-            raw = F.col(f"__{m.name}__{s.tag}")
-            if m.fn in ("sum", "sum_bool"):
-                val = F.when(rows > 0, F.coalesce(raw, F.lit(0).cast(
-                    "double" if m.fn == "sum" and _is_double(df, m.col)
-                    else "bigint")))
+                val = f"CASE WHEN {rows} > 0 THEN {rows} END"
+            elif m.fn in ("sum", "sum_bool"):
+                zero = ("CAST(0 AS DOUBLE)"
+                        if m.fn == "sum" and _is_double(df, m.col)
+                        else "CAST(0 AS BIGINT)")
+                val = f"CASE WHEN {rows} > 0 THEN coalesce(`__m{i}_{j}`, {zero}) END"
             else:
-                val = F.when(rows > 0, raw)
-            cols.append(val.alias(out))
-    return wide.select(*cols)
+                val = f"CASE WHEN {rows} > 0 THEN `__m{i}_{j}` END"
+            cols.append(f"{val} AS `{out}`")
+    return wide.selectExpr(*cols)
 
 
 def _is_double(df: DataFrame, col: str) -> bool:
@@ -142,6 +159,12 @@ def _is_double(df: DataFrame, col: str) -> bool:
     return t in ("double", "float") or t.startswith("decimal")
 
 
+def _sql_str(v: str) -> str:
+    if "'" in v or "\\" in v:
+        raise ValueError(f"label {v!r} holds a quote or backslash")
+    return f"'{v}'"
+
+
 def slices_to_long(wide: DataFrame, keys: Sequence[str],
                    slices: Sequence[Slice], metrics: Sequence[Metric],
                    name_fmt: str = "{metric}_{tag}",
@@ -151,15 +174,21 @@ def slices_to_long(wide: DataFrame, keys: Sequence[str],
     label_names = [k for k, _ in slices[0].labels]
     structs = []
     for s in slices:
-        fields = [F.lit(v).alias(k) for k, v in s.labels]
-        fields += [F.col(name_fmt.format(metric=m.name, tag=s.tag)).alias(m.name)
+        fields = [f"{_sql_str(v)} AS `{k}`" for k, v in s.labels]
+        fields += [f"`{name_fmt.format(metric=m.name, tag=s.tag)}` AS `{m.name}`"
                    for m in metrics]
-        structs.append(F.struct(*fields))
-    long = wide.select(*keys, F.inline(F.array(*structs)))
+        structs.append(f"named_struct({', '.join(_named(f) for f in fields)})")
+    long = wide.selectExpr(*[f"`{k}`" for k in keys],
+                           f"inline(array({', '.join(structs)}))")
     return (long.where(F.col(rows_name).isNotNull() & (F.col(rows_name) > 0))
             .select(*label_names, *keys, *[m.name for m in metrics]))
 
 
+def _named(field: str) -> str:
+    expr, name = field.rsplit(" AS ", 1)
+    return f"{_sql_str(name.strip('`'))}, {expr}"
+
+
 def windowed_features(df: DataFrame, keys: Sequence[str],
                       slices: Sequence[Slice], metrics: Sequence[Metric],
                       prefilter: Column | None = None) -> DataFrame:
