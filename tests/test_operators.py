@@ -244,3 +244,38 @@ def test_exact_quantiles_match_numpy(spark):
     got = exact_quantiles(df, "v", qs)
     want = np.percentile(vals, [q * 100 for q in qs])
     assert got == pytest.approx(list(want))
+
+
+def test_filters_and_fill(spark, fin):
+    from valuecast.operators.filters import (fill_missing, filter_calendar,
+                                             filter_time_range,
+                                             one_row_per_entity, valid_rows)
+    got = filter_time_range(fin, "timestamp_hour", D(2021, 1, 1),
+                            D(2021, 1, 8)).select("seq").collect()
+    assert sorted(r.seq for r in got) == [1, 2, 3, 6]
+    both = filter_time_range(fin, "timestamp_hour", D(2021, 1, 1),
+                             D(2021, 1, 8), closed="both").count()
+    assert both == 5
+    assert filter_calendar(fin, "timestamp_hour", 2020, day=(12, 1)).count() == 2
+    assert filter_calendar(fin, "timestamp_hour", 2021, months=(1, 1)).count() == 5
+    assert valid_rows(fin, "withdrawal_amount_eur", "positive").count() == 3
+    assert valid_rows(fin, "withdrawal_amount_eur", "non_zero").count() == 3
+    filled = fill_missing(fin.withColumn("s", F.lit(None).cast("string")))
+    r = filled.where("seq = 2").first()
+    assert (r.deposit_amount_eur, r.s) == (0.0, "missing")
+    first = one_row_per_entity(fin, "client_id", ["timestamp_hour"])
+    assert {r.client_id: r.seq for r in first.collect()} == {1: 1, 2: 6, 3: 7,
+                                                             4: 9}
+
+
+def test_cohort_joins(spark, fin):
+    from valuecast.operators.cohorts import (restrict_to_cohort,
+                                             split_by_cohort, union_tables)
+    cohort = spark.createDataFrame([(1,), (4,), (9,)], "client_id long")
+    assert restrict_to_cohort(fin, cohort, "client_id").count() == 7
+    rest, members = split_by_cohort(fin, cohort, "client_id")
+    assert rest.count() + members.count() == fin.count()
+    a = spark.createDataFrame([(1, "x")], "k long, a string")
+    b = spark.createDataFrame([(2, 2.0)], "k long, b double")
+    u = union_tables([a, b]).collect()
+    assert sorted((r.k, r.a, r.b) for r in u) == [(1, "x", None), (2, None, 2.0)]

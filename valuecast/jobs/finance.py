@@ -18,6 +18,7 @@ from valuecast.operators.features import (Metric, anchored_slices,
                                           trailing_slices,
                                           trailing_window_filter,
                                           windowed_features, _ts_lit)
+from valuecast.operators.cohorts import join_anchor_window, restrict_to_cohort
 from valuecast.operators.milestones import anchor_times
 from valuecast.operators.quantiles import approx_quantile
 from valuecast.operators.running import first_crossing, running_totals
@@ -74,11 +75,9 @@ def anchored_finance_features(spark: SparkSession, root: str) -> DataFrame:
     anchors = anchor_times(finance_milestones(spark, root),
                            horizons(spark, root), ENTITY)
     widest = max(w.length for w in EARLY_LIFE_WINDOWS)
-    joined = (fin.join(anchors.select("model", ENTITY, "prediction_time"),
-                       ENTITY)
-              .where((F.col(HOUR) <= F.col("prediction_time"))
-                     & (F.col(HOUR) >= F.col("prediction_time")
-                        - F.expr(f"INTERVAL {int(widest.total_seconds())} SECONDS"))))
+    joined = join_anchor_window(
+        fin, anchors.select("model", ENTITY, "prediction_time"), ENTITY, HOUR,
+        "prediction_time", widest)
     slices = anchored_slices(HOUR, "prediction_time", EARLY_LIFE_WINDOWS)
     out = windowed_features(joined, ["model", ENTITY, "prediction_time"],
                             slices, DEPOSIT_METRICS)
@@ -95,7 +94,7 @@ def weekly_backfill_rows(fin: DataFrame, registered: DataFrame,
     nine) cutoffs whose windows hold it, then ONE aggregate per (player,
     cutoff) fills all windows."""
     widest = max(w.length for w in CALENDAR_WINDOWS)
-    rows = fin.join(registered, ENTITY, "left_semi")
+    rows = restrict_to_cohort(fin, registered, ENTITY)
     rows = rows.where((F.col(HOUR) >= _ts_lit(start - widest))
                       & (F.col(HOUR) < _ts_lit(end)))
     spread = explode_to_cutoffs(rows, HOUR, start, end, step, widest)

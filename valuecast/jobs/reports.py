@@ -18,6 +18,7 @@ from valuecast.jobs.common import (DEPOSIT, ENTITY, HOUR, WITHDRAWAL, finance,
                                    utc)
 from valuecast.jobs.finance import months_to_high_value
 from valuecast.operators import reports as rp
+from valuecast.operators.filters import filter_calendar
 from valuecast.operators.quantiles import exact_quantiles
 from valuecast.operators.running import first_crossing
 
@@ -63,10 +64,8 @@ def balance_log2_histogram(spark: SparkSession, root: str,
                            day: str = "2022-01-01") -> DataFrame:
     """Balance snapshots of one day on power-of-two bins."""
     d = utc(day)
-    kpi = table(spark, root, "client_kpi")
-    lo = F.lit(d).cast("timestamp")
-    rows = kpi.where((F.col("date") >= lo)
-                     & (F.col("date") < lo + F.expr("INTERVAL 1 DAY")))
+    rows = filter_calendar(table(spark, root, "client_kpi"), "date", d.year,
+                           day=(d.month, d.day))
     return rp.fixed_histogram(rows, log2_bin_index("balance", 20), _pow2(20),
                               count_name="rows_in_bin")
 
