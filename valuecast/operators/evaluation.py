@@ -97,24 +97,50 @@ def threshold_sweep(scores: DataFrame, steps: int = 100) -> DataFrame:
         _ratio(tp, tp + fn).alias("recall"), _ratio(fp, fp + tn).alias("fpr"))
 
 
-def pr_curve(scores: DataFrame) -> DataFrame:
-    """Per model: one point per distinct score s (flagged = score >= s), plus
-    the start point (score NULL, recall 0, precision 1).
+_SCORE_BUCKETS = 1024
+
 
-    The running sums run per model over distinct scores, a bounded set.
+def cumulative_counts(scores: DataFrame) -> DataFrame:
+    """Per model and distinct score: counts at that score and the running
+    counts ``tp`` / ``fp`` of all scores at or above it, with the model's
+    ``positives`` and ``players``.
+
+    Scores (probabilities in [0, 1]) are cut into fixed buckets.  Bucket
+    totals (a bounded table) give each bucket the counts of all higher
+    buckets; the ordered window then runs per model *and* bucket, so no
+    single task has to walk every distinct score of a model.
     """
-    counts = score_counts(scores)
-    w_all = Window.partitionBy("model")
-    w = (Window.partitionBy("model").orderBy(F.col("score").desc())
+    counts = score_counts(scores).withColumn(
+        "bucket", F.least(F.greatest(F.floor(F.col("score") * _SCORE_BUCKETS),
+                                     F.lit(0)), F.lit(_SCORE_BUCKETS - 1)))
+    per_bucket = counts.groupBy("model", "bucket").agg(
+        F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
+    w_hi = (Window.partitionBy("model").orderBy(F.col("bucket").desc())
+            .rowsBetween(Window.unboundedPreceding, -1))
+    w_model = Window.partitionBy("model")
+    offsets = per_bucket.select(
+        "model", "bucket",
+        F.coalesce(F.sum("bpos").over(w_hi), F.lit(0)).alias("off_pos"),
+        F.coalesce(F.sum("bneg").over(w_hi), F.lit(0)).alias("off_neg"),
+        F.sum("bpos").over(w_model).alias("positives"),
+        F.sum(F.col("bpos") + F.col("bneg")).over(w_model).alias("players"))
+    w = (Window.partitionBy("model", "bucket").orderBy(F.col("score").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    run = (counts.withColumn("positives", F.sum("pos").over(w_all))
-           .withColumn("tp", F.sum("pos").over(w))
-           .withColumn("fp", F.sum("neg").over(w)))
+    return (counts.join(offsets, ["model", "bucket"])
+            .withColumn("tp", F.col("off_pos") + F.sum("pos").over(w))
+            .withColumn("fp", F.col("off_neg") + F.sum("neg").over(w))
+            .drop("off_pos", "off_neg", "bucket"))
+
+
+def pr_curve(scores: DataFrame) -> DataFrame:
+    """Per model: one point per distinct score s (flagged = score >= s), plus
+    the start point (score NULL, recall 0, precision 1)."""
+    run = cumulative_counts(scores)
     points = run.select(
         "model", "score",
         _ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
         _ratio(F.col("tp"), F.col("positives")).alias("recall"))
-    starts = counts.select("model").distinct().select(
+    starts = scores.select("model").distinct().select(
         "model", F.lit(None).cast("double").alias("score"),
         F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
     return points.unionByName(starts)
@@ -123,16 +149,9 @@ def pr_curve(scores: DataFrame) -> DataFrame:
 def pr_auc(scores: DataFrame, precision_cap: float | None = None
            ) -> DataFrame:
     """Trapezoid area under :func:`pr_curve`, per model, with positives and
-    players.  Consecutive points are found from the running sums themselves
-    (previous point = running counts minus the score's own counts)."""
-    counts = score_counts(scores)
-    w_all = Window.partitionBy("model")
-    w = (Window.partitionBy("model").orderBy(F.col("score").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    run = (counts.withColumn("positives", F.sum("pos").over(w_all))
-           .withColumn("players", F.sum(F.col("pos") + F.col("neg")).over(w_all))
-           .withColumn("tp", F.sum("pos").over(w))
-           .withColumn("fp", F.sum("neg").over(w))
+    players.  The previous point of each score is its running counts minus
+    its own counts, so no ordering beyond the running sums is needed."""
+    run = (cumulative_counts(scores)
            .withColumn("tp0", F.col("tp") - F.col("pos"))
            .withColumn("fp0", F.col("fp") - F.col("neg")))
 
