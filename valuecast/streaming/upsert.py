@@ -28,9 +28,12 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str],
     """Replace rows of ``batch`` (by ``keys``) in the table at ``path``."""
     spark = batch.sparkSession
     checkpoint_root(spark)
-    rows = batch.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint()
+    # The micro-batch is replayable from the stream's source, so caching it
+    # is enough; the merged result below must not depend on the old files.
+    rows = batch.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
     touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
     if not touched:
+        rows.unpersist()
         return
     try:
         old = (spark.read.schema(rows.schema).parquet(path)
@@ -43,6 +46,7 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str],
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
+    rows.unpersist()
 
 
 def read_table(spark, path: str) -> DataFrame:
