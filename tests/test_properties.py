@@ -11,7 +11,7 @@ from tests.conftest import sf_dir
 from valuecast.jobs.common import finance
 from valuecast.jobs.finance import (registered_ids, trailing_finance_features,
                                     weekly_backfill_rows)
-from valuecast.operators.features import (Metric, _ts_lit,
+from valuecast.operators.features import (Metric,
                                           conditional_aggregate,
                                           trailing_slices)
 from valuecast.plans.presets import CALENDAR_WINDOWS, Window

@@ -14,7 +14,7 @@ from valuecast.operators.aggspec import (correlated_columns as mark_correlated,
                                          correlation_matrix, infer_agg_spec,
                                          numeric_columns)
 from valuecast.operators.categorical import window_category_stats
-from valuecast.operators.features import (Metric, _ts_lit, segment_slices,
+from valuecast.operators.features import (Metric, segment_slices,
                                           trailing_slices,
                                           trailing_window_filter,
                                           windowed_features)

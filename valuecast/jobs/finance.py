@@ -51,10 +51,9 @@ def trailing_finance_features(spark: SparkSession, root: str,
     out = windowed_features(fin, [ENTITY], slices, FINANCE_METRICS,
                             trailing_window_filter(HOUR, cutoff,
                                                    CALENDAR_WINDOWS))
-    return out.withColumnRenamed("cashback_sum", "cashback_sum") \
-        .select("window", ENTITY, "rows", "deposit_sum", "deposit_count",
-                "withdrawal_sum", "withdrawal_count", "paid_bonus_sum",
-                "paid_bonus_count", "cashback_sum", "cashback_count")
+    return out.select("window", ENTITY, "rows", "deposit_sum", "deposit_count",
+                      "withdrawal_sum", "withdrawal_count", "paid_bonus_sum",
+                      "paid_bonus_count", "cashback_sum", "cashback_count")
 
 
 def recent_finance_features(spark: SparkSession, root: str,

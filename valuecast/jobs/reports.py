@@ -4,14 +4,11 @@ bands, threshold attainment, table overlap and table profiles."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from valuecast.functions import (bin_index_edges, elapsed_days,
-                                 log2_bin_index, net_amount, time_bucket,
-                                 uniform_bin_index)
+from valuecast.functions import (elapsed_days, log2_bin_index, net_amount,
+                                 time_bucket, uniform_bin_index)
 from valuecast.jobs.common import (DEPOSIT, ENTITY, HOUR, WITHDRAWAL, finance,
                                    finance_milestones, finance_totals,
                                    high_value_threshold, registrations, table,
@@ -159,8 +156,9 @@ def threshold_attainment_curve(spark: SparkSession, root: str) -> DataFrame:
     curve = rp.fixed_histogram(
         months, uniform_bin_index("months", -1.0, 1.0, 24),
         list(range(-1, 23)), start_type="bigint")
-    w = (__import__("pyspark.sql", fromlist=["Window"]).Window
-         .orderBy("bin_start").rowsBetween(-(1 << 30), 0))
+    # The curve has 24 rows, so one ordered window over it is cheap.
+    w = Window.orderBy("bin_start").rowsBetween(Window.unboundedPreceding,
+                                                Window.currentRow)
     bars = months.groupBy(uniform_bin_index("months", 0.0, 1.0, 23)
                           .alias("_b")).agg(F.count("*").alias("_bp"))
     total_high = months.count()
@@ -224,6 +222,3 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     return out
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["datetime",
-                                                         "bin_index_edges"]
