@@ -18,7 +18,7 @@ def per_time_sums(df: DataFrame, entity: str, ts: str, amount: str,
     total up to and including that time.
 
     ``nulls='ffill'`` repeats the previous row's amount for a NULL one, as
-    some legacy reports did; the default treats NULL as 0.
+    some older reports did; the default treats NULL as 0.
     """
     if nulls == "ffill":
         w_rows = (Window.partitionBy(entity).orderBy(ts)
