@@ -60,6 +60,7 @@ JOBS_EXTRA = {
     "period_net_distribution": reports.period_net_distribution,
     "milestone_cumulative_curve": reports.milestone_cumulative_curve,
     "session_features": activity.session_features,
+    "prediction_lead_time": scores.prediction_lead_time,
 }
 
 
@@ -75,3 +76,17 @@ def test_job_matches_reference_sql(spark, name):
     assert name in jobs, f"no job for {name}.sql"
     root = sf_dir("0.01")
     assert_same(jobs[name](spark, root), duck(root, reference_sql.load(name)))
+
+
+def test_prediction_lead_time_on_larger_tables(spark):
+    # The smaller tables hold too few later crossings to exercise it.
+    root = sf_dir("0.1")
+    ref = duck(root, reference_sql.load("prediction_lead_time"))
+    assert len(ref) > 0
+    assert_same(scores.prediction_lead_time(spark, root), ref)
+    hist = scores.lead_time_histogram(spark, root).toPandas()
+    per = hist.groupby(["model", "threshold"]).players.sum().reset_index()
+    merged = per.merge(ref, on=["model", "threshold"])
+    assert len(merged) == len(ref)
+    assert (merged.players_x == merged.players_y).all()
+    assert (hist.groupby(["model", "threshold"]).size() == 104).all()
