@@ -57,3 +57,17 @@ def test_snapshot_store_replaces_only_written_partitions(spark):
                          "cutoff").collect()
     assert sorted((r.cutoff, r.v) for r in got) == [(c1, 1), (c2, 3)]
     assert len(committed_values(spark, path)) == 2
+
+
+def test_sql_snapshot_round_trip(spark):
+    from valuecast.sources.sql_snapshot import snapshot_sql
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, None)],
+                              "client_id long, amount double")
+    at = datetime(2024, 5, 6, 7, 8, 9)
+    path, df = snapshot_sql(spark, {"t": t},
+                            "SELECT client_id, sum(amount) AS s FROM t "
+                            "GROUP BY client_id", out, at)
+    assert path.endswith("/2024-05-06_07-08-09")
+    assert sorted((r.client_id, r.s) for r in df.collect()) == [(1, 5.0),
+                                                               (2, None)]
