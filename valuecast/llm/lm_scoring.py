@@ -5,17 +5,18 @@ cut a word into pieces a probability; a forward recursion sums over all of them.
 No piece crosses a word's edge, so the marginal probability of a document is the
 product over its words, and each distinct word needs the recursion only once.
 
-Word counts of the training documents sharpen this: a word's probability is its
-count plus its lattice probability times the number of words seen once (which is
+The training documents sharpen this.  Piece scores are adjusted to their distinct
+words, so that the lattice suits new words of the same kind, and known words count
+more: a word's probability is its count plus its lattice probability times the number of words seen once (which is
 how often new words turn up), over the sum of both.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from math import exp, inf, log, log10
+from math import exp, inf, log, log1p, log10
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ from valuecast.llm.words import folded_words
 MOST_COMMON = 1_000_000
 #: Distinct words that a task counts before it passes them on.
 COUNTED = 500_000
+#: Pieces that the vocabulary's own scores count for beside those of the corpus.
+PRIOR_PIECES = 1000
 _START = "▁"
 
 
@@ -48,20 +51,72 @@ def piece_scores(vocabulary: str) -> dict[str, float]:
     return {piece: -log((rank + 2.7) * total) for piece, rank in ranks.items()}
 
 
+def _cuts(text: str, scores: dict[str, float], longest: int) -> list[tuple[int, int, str, float]]:
+    """All pieces that fit somewhere in a word: start, end, piece and score, by
+    end.  A character that is no piece is spelled in bytes."""
+    cuts = []
+    for end in range(1, len(text) + 1):
+        cuts += [(start, end, piece, scores[piece]) for start in range(max(0, end - longest), end)
+                 if (piece := text[start:end]) in scores]
+        if (character := text[end - 1]) not in scores:
+            cuts.append((end - 1, end, character, sum(
+                scores[f"<0x{byte:02X}>"] for byte in character.encode("utf-8", "replace"))))
+    return cuts
+
+
+def _either(one: float, other: float) -> float:
+    """Log of the sum of two probabilities given as logs."""
+    if one < other:
+        one, other = other, one
+    return one + log1p(exp(other - one)) if other > one - 40 else one
+
+
+def _forward(cuts: list[tuple[int, int, str, float]], length: int) -> list[float]:
+    reached = [0.0] + [-inf] * length
+    for start, end, _, score in cuts:
+        reached[end] = _either(reached[start] + score, reached[end])
+    return reached
+
+
 def log_marginal(word: str, scores: dict[str, float], longest: int) -> float:
     """Natural log of the summed probability of all ways to cut a word into
     pieces, by the forward recursion."""
-    text = _START + word
-    reached = [0.0] + [-inf] * len(text)
-    for end in range(1, len(text) + 1):
-        ways = [reached[start] + scores[piece] for start in range(max(0, end - longest), end)
-                if (piece := text[start:end]) in scores]
-        if text[end - 1] not in scores:
-            ways.append(reached[end - 1] + sum(scores[f"<0x{byte:02X}>"]
-                                               for byte in text[end - 1].encode("utf-8", "replace")))
-        best = max(ways)
-        reached[end] = best + log(sum(exp(way - best) for way in ways))
-    return reached[-1]
+    return _forward(_cuts(_START + word, scores, longest), len(word) + 1)[-1]
+
+
+def expected_pieces(word: str, scores: dict[str, float], longest: int) -> Iterator[tuple[str, float]]:
+    """How often each piece is expected in a word, over all ways to cut it."""
+    cuts = _cuts(_START + word, scores, longest)
+    reached = _forward(cuts, len(word) + 1)
+    ahead = [-inf] * (len(word) + 1) + [0.0]
+    for start, end, _, score in reversed(cuts):
+        ahead[start] = _either(score + ahead[end], ahead[start])
+    for start, end, piece, score in cuts:
+        if (share := reached[start] + score + ahead[end] - reached[-1]) > -7:
+            yield piece, exp(share)
+
+
+def _adapted(words: DataFrame, scores: dict[str, float]) -> dict[str, float]:
+    """Scores that fit the distinct training words, with the vocabulary's own as
+    prior: the pieces expected in those words, counted on all of them."""
+    shared = words.sparkSession.sparkContext.broadcast(scores)
+    longest = max(map(len, scores))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        times: defaultdict[str, float] = defaultdict(float)
+        for batch in batches:
+            for word in batch["word"]:
+                for piece, share in expected_pieces(word, shared.value, longest):
+                    if piece in shared.value:
+                        times[piece] += share
+        yield pd.DataFrame(times.items(), columns=["piece", "times"])
+
+    counts = (words.where("times > 0").select("word").mapInPandas(count, "piece string, times double")
+              .groupBy("piece").agg(F.sum("times").alias("times")).collect())
+    found = {row["piece"]: row["times"] for row in counts}
+    total = sum(found.values()) + PRIOR_PIECES
+    return {piece: log((found.get(piece, 0.0) + PRIOR_PIECES * exp(score)) / total)
+            for piece, score in scores.items()}
 
 
 def _word_counts(documents: DataFrame) -> DataFrame:
@@ -87,8 +142,7 @@ def _word_counts(documents: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("times").alias("times")))
 
 
-def _with_lattice(words: DataFrame, vocabulary: str) -> DataFrame:
-    scores = piece_scores(vocabulary)
+def _with_lattice(words: DataFrame, scores: dict[str, float]) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast(scores)
     longest = max(map(len, scores))
 
@@ -112,7 +166,8 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str) -> Data
     ``held_out`` counts as false.
     """
     docs = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    words = stored(_with_lattice(_word_counts(docs), vocabulary), "words")
+    counts = stored(_word_counts(docs), "counts")
+    words = stored(_with_lattice(counts, _adapted(counts, piece_scores(vocabulary))), "words")
     ends = docs.where("not held_out").count()
     total, distinct, once = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > 0),
                                       F.count_if(F.col("times") == 1)).first()
