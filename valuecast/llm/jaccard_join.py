@@ -7,8 +7,9 @@ The join treats small and large sets differently:
   lacks only a few elements of either, so each small set lists its subsets of
   those sizes; a shared one proves the link by sizes alone.
 * **Large sets** are found by inverted lists.  Each set lists its rarest
-  shingles, so many that two linked sets must share one.  The sets that meet in
-  a list are then compared whole.
+  shingles, so many that two linked sets must share one.  Sets that meet in a
+  list are compared by a short histogram, which rules out nearly all chance
+  meetings, and the rest are compared whole.
 
 The size at which to change over is the one with the lowest total cost, taken
 from the number of sets of each size.  Equal sets count as one throughout, and
@@ -18,8 +19,9 @@ meets in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import combinations, pairwise
 from math import comb
 
 import numpy as np
@@ -39,7 +41,9 @@ COUNT_BITS = 20
 _SLICES = 64
 #: Sets up to this size may enumerate subsets.
 MOST_ENUMERATED = 40
-#: Bytes of shingles in one block of a group that is compared in one task.
+#: Numbers in a set's histogram.
+_BARS = 64
+#: Bytes of histograms, or of whole sets, in one block that is compared at once.
 BLOCK_BYTES = 4_000_000
 
 
@@ -61,11 +65,11 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
                 np.add.at(total, (found >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
         yield pd.DataFrame({
             "slice": range(_SLICES), "lane": TaskContext.get().partitionId() % 256,
-            "counts": [part.tobytes() for part in np.split(total, _SLICES)]})
+            "counts": [zlib.compress(part.tobytes(), 1) for part in np.split(total, _SLICES)]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, np.int64) for part in rows["counts"])
-        return rows.head(1).assign(counts=[total.tobytes()])
+        total = sum(np.frombuffer(zlib.decompress(part), np.int64) for part in rows["counts"])
+        return rows.head(1).assign(counts=[zlib.compress(total.tobytes(), 1)])
 
     schema = "slice int, lane int, counts binary"
     sums = (docs.select("text").mapInPandas(count, schema)
@@ -73,7 +77,7 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
             .groupBy("slice").applyInPandas(add, schema).collect())
     total = np.zeros((_SLICES, (1 << COUNT_BITS) // _SLICES), np.int64)
     for row in sums:
-        total[row["slice"]] = np.frombuffer(row["counts"], np.int64)
+        total[row["slice"]] = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
     return total.ravel()
 
 
@@ -97,8 +101,8 @@ def enumeration_limit(sets_by_size: dict[int, int], percent: int) -> int:
 
 def _profiles(docs: DataFrame, width: int, percent: int, limit: int,
               counts: np.ndarray) -> DataFrame:
-    """One row per document: its set's size and key, the subsets it enumerates
-    (with the number of elements each lacks) and its rare shingles."""
+    """One row per document: its set's size, key and histogram, the subsets it
+    enumerates (with the number of elements each lacks) and its rare shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     both = (limit * percent + 99) // 100
 
@@ -121,18 +125,19 @@ def _profiles(docs: DataFrame, width: int, percent: int, limit: int,
                                 for out in combinations(elements, k)]
                         subsets += keys
                         lacking += [k] * len(keys)
+                bars = np.bincount((found % np.uint64(_BARS)).astype(np.int64), minlength=_BARS)
                 rows.append((size, xxh3_64_intdigest(found.tobytes()) if size else 0,
-                             rare, np.array(subsets, np.uint64).view(np.int64), lacking))
-            sizes, keys, rare, subsets, lacking = zip(*rows, strict=True) if rows else ([],) * 5
+                             np.minimum(bars, 32767).astype(np.int16).tobytes(), rare, np.array(subsets, np.uint64).view(np.int64), lacking))
+            sizes, keys, bars, rare, subsets, lacking = zip(*rows, strict=True) if rows else ([],) * 6
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "row_key": batch["row_key"],
                 "size": sizes, "set_key": np.array(keys, np.uint64).view(np.int64),
-                "rare": rare, "subsets": subsets, "lacking": lacking})
+                "bars": bars, "rare": rare, "subsets": subsets, "lacking": lacking})
 
     # Ids travel as text: pandas would turn a column with nulls into floats.
     return (docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
         profile, "doc_id string, row_key long, size int, set_key long, "
-        "rare array<long>, subsets array<long>, lacking array<int>")
+        "bars binary, rare array<long>, subsets array<long>, lacking array<int>")
         .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
@@ -182,23 +187,76 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         first = lower
 
 
+def _dealt(members: DataFrame, weight: Column) -> DataFrame:
+    """Deal each ``head``'s members out in blocks of about ``BLOCK_BYTES`` of
+    ``weight``, and add a row for every pair of blocks they belong to."""
+    blocks = (members.groupBy("head").agg(F.sum(weight).alias("bytes"))
+              .select("head", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
+    return (members.join(blocks, "head").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+            .drop("blocks", "own", "other"))
+
+
+def _by_blocks(dealt: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame],
+               schema: str) -> DataFrame:
+    """Apply ``compare`` to the rows of each pair of blocks.  There are many small
+    ones, so they are cut from sorted rows rather than passed one by one."""
+    keys = ["head", "low", "high"]
+
+    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            values = batch[keys].to_numpy()
+            starts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1)]
+            found = [compare(batch.iloc[a:b]) for a, b in pairwise(starts)]
+            if found:
+                yield pd.concat(found, ignore_index=True)
+            rest = batch.iloc[starts[-1]:]
+        if rest is not None and len(rest):
+            yield compare(rest)
+
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(groups, schema)
+
+
+def may_link(bars: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set may be linked to another one, by their histograms: two
+    sets differ in at least as many elements as their bars do."""
+    partners = np.zeros(len(sizes), np.int64)
+    for start in range(0, len(sizes), 32):
+        rows = slice(start, start + 32)
+        differ = np.abs(bars[rows, None] - bars[None]).sum(axis=2, dtype=np.int64)
+        both = sizes[rows, None] + sizes[None]
+        partners[rows] = ((100 + percent) * differ <= (100 - percent) * both).sum(axis=1)
+    return partners > 1
+
+
 def _links_by_lists(docs: DataFrame, profiles: DataFrame, width: int,
                     percent: int) -> DataFrame:
     """Links between sets that meet in an inverted list.
 
-    All lists with the same first set form a group.  A group is dealt out in
-    blocks by size, and each pair of blocks is compared in one task."""
+    All lists with the same first set form a group, which is compared in blocks,
+    first by histograms and then, as far as needed, whole."""
     lists = (profiles.where(F.size("rare") > 0)
              .select(F.explode("rare").alias("shingle"), "set_key").distinct())
     heads = (lists.groupBy("shingle").agg(F.min("set_key").alias("head"),
                                           F.count("*").alias("sets"))
              .where("sets > 1").drop("sets"))
-    members = stored(lists.join(heads, "shingle").select("head", "set_key").distinct(),
-                     "members")
-    needed = members.select("set_key").distinct()
-    holders = stored(
-        profiles.join(small_side(needed), "set_key", "left_semi").groupBy("set_key")
-        .agg(F.min("row_key").alias("row_key"), F.first("size").alias("size")), "holders")
+    holders = stored(profiles.where(F.size("rare") > 0).groupBy("set_key").agg(
+        F.min("row_key").alias("row_key"), F.first("size").alias("size"),
+        F.first("bars").alias("bars")), "holders")
+    members = stored(lists.join(heads, "shingle").select("head", "set_key").distinct(), "members")
+
+    def likely(rows: pd.DataFrame) -> pd.DataFrame:
+        bars = np.frombuffer(b"".join(rows["bars"]), np.int16).reshape(-1, _BARS)
+        return rows.loc[may_link(bars, rows["size"].to_numpy(np.int64), percent),
+                        ["head", "set_key", "size"]]
+
+    compared = members.join(holders.drop("row_key"), "set_key")
+    members = stored(_by_blocks(_dealt(compared, F.lit(2 * _BARS)), likely,
+                                "head long, set_key long, size int").distinct(), "likely")
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -206,26 +264,20 @@ def _links_by_lists(docs: DataFrame, profiles: DataFrame, width: int,
                      for text in batch["text"]]
             yield batch[["set_key"]].assign(shingles=found)
 
-    sets = (docs.join(small_side(holders.select("set_key", "row_key")), "row_key")
-            .select("set_key", "text").mapInPandas(whole, "set_key long, shingles binary"))
+    needed = stored(holders.join(members, "set_key", "left_semi").select("set_key", "row_key"),
+                    "needed")
+    sets = (docs.join(small_side(needed), "row_key").select("set_key", "text")
+            .mapInPandas(whole, "set_key long, shingles binary"))
     sets = stored(sets.dropDuplicates(["set_key"]), "sets")
 
-    blocks = (members.join(holders.select("set_key", "size"), "set_key").groupBy("head")
-              .agg(F.ceil(F.sum("size") * 8 / BLOCK_BYTES).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    dealt = (members.join(blocks, "head").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("head", "set_key", F.least("own", "other").alias("low"),
-                     F.greatest("own", "other").alias("high"))
-             .join(sets, "set_key"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
         keys = rows["set_key"].to_numpy()
         first = linked_sets([np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent)
         joined = first != np.arange(len(keys))
         return pd.DataFrame({"a": keys[joined], "b": keys[first[joined]]})
 
-    return dealt.groupBy("head", "low", "high").applyInPandas(compare, "a long, b long")
+    return _by_blocks(_dealt(members, 8 * F.col("size")).join(sets, "set_key"), linked,
+                      "a long, b long")
 
 
 def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
