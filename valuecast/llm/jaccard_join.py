@@ -43,8 +43,8 @@ _SLICES = 64
 MOST_ENUMERATED = 40
 #: Numbers in a set's histogram.
 _BARS = 64
-#: Bytes of histograms, or of whole sets, in one block that is compared at once.
-BLOCK_BYTES = 4_000_000
+#: Sets, and bytes of whole sets, in one block that is compared at once.
+BLOCK_SETS, BLOCK_BYTES = 2_000, 16_000_000
 
 
 def _spare(size: int, percent: int) -> int:
@@ -188,10 +188,10 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _dealt(members: DataFrame, weight: Column) -> DataFrame:
-    """Deal each ``head``'s members out in blocks of about ``BLOCK_BYTES`` of
-    ``weight``, and add a row for every pair of blocks they belong to."""
-    blocks = (members.groupBy("head").agg(F.sum(weight).alias("bytes"))
-              .select("head", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks")))
+    """Deal each ``head``'s members out in blocks of about one ``weight``, and
+    add a row for every pair of blocks they belong to."""
+    blocks = (members.groupBy("head").agg(F.sum(weight).alias("weight"))
+              .select("head", F.ceil("weight").cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     return (members.join(blocks, "head").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -237,26 +237,27 @@ def _links_by_lists(docs: DataFrame, profiles: DataFrame, width: int,
                     percent: int) -> DataFrame:
     """Links between sets that meet in an inverted list.
 
-    All lists with the same first set form a group, which is compared in blocks,
-    first by histograms and then, as far as needed, whole."""
-    lists = (profiles.where(F.size("rare") > 0)
-             .select(F.explode("rare").alias("shingle"), "set_key").distinct())
+    All lists with the same first set form a group, which is compared by
+    histograms.  Sets that these leave connected are then compared whole."""
+    holders = stored(profiles.where(F.size("rare") > 0).groupBy("set_key").agg(
+        F.min("row_key").alias("row_key"), F.first("size").alias("size"),
+        F.first("bars").alias("bars"), F.first("rare").alias("rare")), "holders")
+    lists = holders.select(F.explode("rare").alias("shingle"), "set_key")
     heads = (lists.groupBy("shingle").agg(F.min("set_key").alias("head"),
                                           F.count("*").alias("sets"))
              .where("sets > 1").drop("sets"))
-    holders = stored(profiles.where(F.size("rare") > 0).groupBy("set_key").agg(
-        F.min("row_key").alias("row_key"), F.first("size").alias("size"),
-        F.first("bars").alias("bars")), "holders")
     members = stored(lists.join(heads, "shingle").select("head", "set_key").distinct(), "members")
 
     def likely(rows: pd.DataFrame) -> pd.DataFrame:
         bars = np.frombuffer(b"".join(rows["bars"]), np.int16).reshape(-1, _BARS)
         return rows.loc[may_link(bars, rows["size"].to_numpy(np.int64), percent),
-                        ["head", "set_key", "size"]]
+                        ["head", "set_key"]]
 
-    compared = members.join(holders.drop("row_key"), "set_key")
-    members = stored(_by_blocks(_dealt(compared, F.lit(2 * _BARS)), likely,
-                                "head long, set_key long, size int").distinct(), "likely")
+    compared = members.join(holders.select("set_key", "size", "bars"), "set_key")
+    near = _by_blocks(_dealt(compared, F.lit(1 / BLOCK_SETS)), likely, "head long, set_key long")
+    members = stored(connected_components(near.toDF("a", "b"))
+                     .select(F.col("component").alias("head"), F.col("node").alias("set_key"))
+                     .join(holders.select("set_key", "row_key", "size"), "set_key"), "likely")
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -264,11 +265,9 @@ def _links_by_lists(docs: DataFrame, profiles: DataFrame, width: int,
                      for text in batch["text"]]
             yield batch[["set_key"]].assign(shingles=found)
 
-    needed = stored(holders.join(members, "set_key", "left_semi").select("set_key", "row_key"),
-                    "needed")
-    sets = (docs.join(small_side(needed), "row_key").select("set_key", "text")
-            .mapInPandas(whole, "set_key long, shingles binary"))
-    sets = stored(sets.dropDuplicates(["set_key"]), "sets")
+    sets = (docs.join(small_side(members.select("set_key", "row_key")), "row_key")
+            .select("set_key", "text").mapInPandas(whole, "set_key long, shingles binary")
+            .dropDuplicates(["set_key"]))
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         keys = rows["set_key"].to_numpy()
@@ -276,7 +275,8 @@ def _links_by_lists(docs: DataFrame, profiles: DataFrame, width: int,
         joined = first != np.arange(len(keys))
         return pd.DataFrame({"a": keys[joined], "b": keys[first[joined]]})
 
-    return _by_blocks(_dealt(members, 8 * F.col("size")).join(sets, "set_key"), linked,
+    weight = F.greatest(F.lit(1 / BLOCK_SETS), 8 * F.col("size") / BLOCK_BYTES)
+    return _by_blocks(_dealt(members.drop("row_key"), weight).join(sets, "set_key"), linked,
                       "a long, b long")
 
 
