@@ -16,7 +16,8 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from math import exp, inf, log, log1p, log10
+from math import exp, log, log10
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -51,69 +52,69 @@ def piece_scores(vocabulary: str) -> dict[str, float]:
     return {piece: -log((rank + 2.7) * total) for piece, rank in ranks.items()}
 
 
-def _cuts(text: str, scores: dict[str, float], longest: int) -> list[tuple[int, int, str, float]]:
-    """All pieces that fit somewhere in a word: start, end, piece and score, by
-    end.  A character that is no piece is spelled in bytes."""
-    cuts = []
-    for end in range(1, len(text) + 1):
-        cuts += [(start, end, piece, scores[piece]) for start in range(max(0, end - longest), end)
-                 if (piece := text[start:end]) in scores]
-        if (character := text[end - 1]) not in scores:
-            cuts.append((end - 1, end, character, sum(
-                scores[f"<0x{byte:02X}>"] for byte in character.encode("utf-8", "replace"))))
-    return cuts
-
-
-def _either(one: float, other: float) -> float:
-    """Log of the sum of two probabilities given as logs."""
-    if one < other:
-        one, other = other, one
-    return one + log1p(exp(other - one)) if other > one - 40 else one
-
+class Lattice:
+    """The forward recursion over words in sorted order.
 
-def _forward(cuts: list[tuple[int, int, str, float]], length: int) -> list[float]:
-    reached = [0.0] + [-inf] * length
-    for start, end, _, score in cuts:
-        reached[end] = _either(reached[start] + score, reached[end])
-    return reached
+    What a word shares with the one before it is computed once.  ``reached`` holds
+    the log of the summed probability of all ways to cut each beginning of the
+    current word.  For the pieces expected in all words so far, ``times``, each
+    word's weight flows back along the ways that led to it when it is left."""
 
+    def __init__(self, scores: dict[str, float]):
+        self.scores, self.longest = scores, max(map(len, scores))
+        self.text, self.reached, self.ways, self.weight = "", [0.0], [[]], [0.0]
+        self.times: defaultdict[str, float] = defaultdict(float)
 
-def log_marginal(word: str, scores: dict[str, float], longest: int) -> float:
-    """Natural log of the summed probability of all ways to cut a word into
-    pieces, by the forward recursion."""
-    return _forward(_cuts(_START + word, scores, longest), len(word) + 1)[-1]
-
-
-def expected_pieces(word: str, scores: dict[str, float], longest: int) -> Iterator[tuple[str, float]]:
-    """How often each piece is expected in a word, over all ways to cut it."""
-    cuts = _cuts(_START + word, scores, longest)
-    reached = _forward(cuts, len(word) + 1)
-    ahead = [-inf] * (len(word) + 1) + [0.0]
-    for start, end, _, score in reversed(cuts):
-        ahead[start] = _either(score + ahead[end], ahead[start])
-    for start, end, piece, score in cuts:
-        if (share := reached[start] + score + ahead[end] - reached[-1]) > -7:
-            yield piece, exp(share)
+    def _step(self, text: str, end: int) -> None:
+        scores, reached = self.scores, self.reached
+        ways = [(start, piece, reached[start] + scores[piece])
+                for start in range(max(0, end - self.longest), end)
+                if (piece := text[start:end]) in scores]
+        if (character := text[end - 1]) not in scores:  # spelled in bytes
+            ways.append((end - 1, "", reached[end - 1] + sum(
+                scores[f"<0x{byte:02X}>"] for byte in character.encode("utf-8", "replace"))))
+        best = max(way[2] for way in ways)
+        reached.append(best + log(sum([exp(way[2] - best) for way in ways])))
+        self.ways.append(ways)
+        self.weight.append(0.0)
+
+    def leave(self, length: int = 0) -> None:
+        """Go back to the first ``length`` characters."""
+        while len(self.reached) > length + 1:
+            total, ways, weight = self.reached.pop(), self.ways.pop(), self.weight.pop()
+            if weight:
+                for start, piece, score in ways:
+                    share = weight * exp(score - total)
+                    self.times[piece] += share
+                    self.weight[start] += share
+
+    def log_marginal(self, word: str, weight: float = 0.0) -> float:
+        """Natural log of the summed probability of all ways to cut ``word``."""
+        text = _START + word
+        self.leave(len(commonprefix((self.text, text))))
+        for end in range(len(self.reached), len(text) + 1):
+            self._step(text, end)
+        self.text = text
+        self.weight[-1] += weight
+        return self.reached[-1]
 
 
 def _adapted(words: DataFrame, scores: dict[str, float]) -> dict[str, float]:
     """Scores that fit the distinct training words, with the vocabulary's own as
     prior: the pieces expected in those words, counted on all of them."""
     shared = words.sparkSession.sparkContext.broadcast(scores)
-    longest = max(map(len, scores))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        times: defaultdict[str, float] = defaultdict(float)
+        lattice = Lattice(shared.value)
         for batch in batches:
             for word in batch["word"]:
-                for piece, share in expected_pieces(word, shared.value, longest):
-                    if piece in shared.value:
-                        times[piece] += share
-        yield pd.DataFrame(times.items(), columns=["piece", "times"])
+                lattice.log_marginal(word, 1.0)
+        lattice.leave()
+        yield pd.DataFrame(lattice.times.items(), columns=["piece", "times"])
 
     counts = (words.where("times > 0").select("word").mapInPandas(count, "piece string, times double")
               .groupBy("piece").agg(F.sum("times").alias("times")).collect())
-    found = {row["piece"]: row["times"] for row in counts}
+    found = {row["piece"]: row["times"] for row in counts if row["piece"]}
     total = sum(found.values()) + PRIOR_PIECES
     return {piece: log((found.get(piece, 0.0) + PRIOR_PIECES * exp(score)) / total)
             for piece, score in scores.items()}
@@ -144,12 +145,11 @@ def _word_counts(documents: DataFrame) -> DataFrame:
 
 def _with_lattice(words: DataFrame, scores: dict[str, float]) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast(scores)
-    longest = max(map(len, scores))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lattice = Lattice(shared.value)
         for batch in batches:
-            yield batch.assign(lattice=[log_marginal(word, shared.value, longest)
-                                        for word in batch["word"]])
+            yield batch.assign(lattice=[lattice.log_marginal(word) for word in batch["word"]])
 
     return words.mapInPandas(score, "word string, times long, lattice double")
 
@@ -166,7 +166,7 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str) -> Data
     ``held_out`` counts as false.
     """
     docs = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = stored(_word_counts(docs), "counts")
+    counts = stored(_word_counts(docs).sortWithinPartitions("word"), "counts")
     words = stored(_with_lattice(counts, _adapted(counts, piece_scores(vocabulary))), "words")
     ends = docs.where("not held_out").count()
     total, distinct, once = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > 0),
