@@ -93,3 +93,15 @@ def test_widest_window_filter_reaches_the_scan(spark):
     df = trailing_finance_features(spark, sf_dir("0.001"))
     plan = _plan(df)
     assert "PushedFilters" in plan and "timestamp_hour" in plan
+
+
+def test_equal_bins_agree_with_their_edges(spark):
+    from valuecast.operators.evaluation import histogram_equal_bins
+    rows = [(span, float(day)) for span in (52, 104, 208, 312, 416)
+            for day in range(0, span + 1, span // 52)]
+    values = spark.createDataFrame(rows, "span long, days double")
+    for row in histogram_equal_bins(values, ["span"], "days", 52).collect():
+        inside = [d for span, d in rows if span == row.span
+                  and (row.bin_start <= d < row.bin_end
+                       or row.bin == 51 and d == row.bin_end)]
+        assert len(inside) == row.players

@@ -36,6 +36,22 @@ def test_json_files_with_a_broken_line_are_skipped(spark):
     assert set(stored.columns) >= {"ClientId", "A", "B"}
 
 
+def test_broken_lines_blank_files_and_unlisted_sources(spark):
+    """The lines are made up for the test."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(f"{root}/in/one/junk.json", '{"A": 1} junk\n')
+    _write(f"{root}/in/one/two.json", '{"A": 1}{"A": 9}\n')
+    _write(f"{root}/in/one/list.json", '{"A": 1}, {"A": 2}\n')
+    _write(f"{root}/in/one/blank.json", "\n \n")
+    _write(f"{root}/in/one/good.json", '{"A": {"B": [1, "x"]}}\n{"A": null}\n')
+    _write(f"{root}/in/new/good.json", '{"C": 3}\n')
+    got = {(r.source, os.path.basename(r["_file"])): (r.records, r.skipped)
+           for r in ingest_catalog(spark, f"{root}/in", f"{root}/out").collect()}
+    assert got == {("one", "junk.json"): (0, True), ("one", "two.json"): (0, True),
+                   ("one", "list.json"): (0, True), ("one", "blank.json"): (0, False),
+                   ("one", "good.json"): (2, False), ("new", "good.json"): (1, False)}
+
+
 def test_cohort_csv_round_trip(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ids"
     ids = spark.createDataFrame([(5,), (7,), (5,)], "client_id long")

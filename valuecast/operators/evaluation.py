@@ -221,7 +221,11 @@ def histogram_equal_bins(values: DataFrame, group: Sequence[str], col: str,
            .select(*group, F.col("_lo2").alias("lo"), F.col("_hi2").alias("hi")))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     x = F.col(col).cast("double")
-    idx = F.least(F.floor((x - F.col("lo")) / width), F.lit(bins - 1))
+    near = F.least(F.floor((x - F.col("lo")) / width), F.lit(bins - 1))
+    # The quotient can be off by one at an edge; the edges themselves decide.
+    idx = (F.when(x < F.col("lo") + near * width, near - 1)
+           .when((near < bins - 1) & (x >= F.col("lo") + (near + 1) * width), near + 1)
+           .otherwise(near))
     counted = (values.join(rng, list(group))
                .withColumn("bin", F.when(x == F.col("hi"), F.lit(bins - 1))
                            .otherwise(idx).cast("bigint"))

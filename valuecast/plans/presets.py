@@ -115,6 +115,14 @@ DIMENSION_CATEGORIES = ("client_gender", "language", "status_name", "region")
 DIMENSION_NUMBERS = ("age", "status", "sportsbook_profile_id")
 DIMENSION_FLAGS = ("is_verified",)
 
+# Attributes that models take as categories, and columns they never take: ids,
+# descriptive text, and flags that hold today's state instead of that at
+# prediction time.
+MODEL_CATEGORIES = ("client_gender", "region", "product", "login_type",
+                    "logout_source")
+NOT_MODEL_INPUTS = ("sportsbook_profile_id", "status", "is_verified",
+                    "status_name", "language")
+
 # Model decision thresholds above this are the high-precision setting.
 HIGH_PRECISION_ABOVE = 0.2
 
