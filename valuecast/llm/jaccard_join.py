@@ -41,8 +41,8 @@ COUNT_BITS = 20
 _SLICES = 64
 #: Sets up to this size may enumerate subsets.
 MOST_ENUMERATED = 40
-#: Numbers in a set's histogram.
-_BARS = 64
+#: Numbers in a set's histogram; with fewer, long texts would all look alike.
+_BARS = 256
 #: Sets, and bytes of whole sets, in one block that is compared at once.
 BLOCK_SETS, BLOCK_BYTES = 2_000, 16_000_000
 
@@ -160,6 +160,18 @@ def _links_by_subsets(profiles: DataFrame, percent: int) -> DataFrame:
             .select(F.col("set_key").alias("a"), F.col("closest.set_key").alias("b")))
 
 
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first one that it is
+    linked to, directly or through others."""
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(linked), dtype=np.int32)
+    while True:
+        lower = np.where(linked, first[None, :], len(linked)).min(axis=1).astype(np.int32)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first one in the list that it is linked to, directly
     or through others.  Common elements are counted by a product of incidence
@@ -178,13 +190,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         holds[row[here], column[here] - start] = 1
         common += holds @ holds.T
     linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(linked, True)
-    first = np.arange(len(sets))
-    while True:
-        lower = np.where(linked, first[None, :], len(sets)).min(axis=1)
-        if (lower == first).all():
-            return first
-        first = lower
+    return first_reached(linked)
 
 
 def _dealt(members: DataFrame, weight: Column) -> DataFrame:
@@ -222,15 +228,21 @@ def _by_blocks(dealt: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame]
 
 
 def may_link(bars: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Whether each set may be linked to another one, by their histograms: two
-    sets differ in at least as many elements as their bars do."""
-    partners = np.zeros(len(sizes), np.int64)
-    for start in range(0, len(sizes), 32):
-        rows = slice(start, start + 32)
+    """Which sets may be linked to each other, by their histograms: two sets
+    differ in at least as many elements as their bars do."""
+    likely = np.zeros((len(sizes),) * 2, bool)
+    for start in range(0, len(sizes), 16):
+        rows = slice(start, start + 16)
         differ = np.abs(bars[rows, None] - bars[None]).sum(axis=2, dtype=np.int64)
         both = sizes[rows, None] + sizes[None]
-        partners[rows] = ((100 + percent) * differ <= (100 - percent) * both).sum(axis=1)
-    return partners > 1
+        likely[rows] = (100 + percent) * differ <= (100 - percent) * both
+    return likely
+
+
+def _joined(keys: np.ndarray, first: np.ndarray) -> pd.DataFrame:
+    """Links from each set to the first one that it reaches."""
+    other = first != np.arange(len(keys))
+    return pd.DataFrame({"a": keys[other], "b": keys[first[other]]})
 
 
 def _links_by_lists(docs: DataFrame, profiles: DataFrame, width: int,
@@ -250,12 +262,12 @@ def _links_by_lists(docs: DataFrame, profiles: DataFrame, width: int,
 
     def likely(rows: pd.DataFrame) -> pd.DataFrame:
         bars = np.frombuffer(b"".join(rows["bars"]), np.int16).reshape(-1, _BARS)
-        return rows.loc[may_link(bars, rows["size"].to_numpy(np.int64), percent),
-                        ["head", "set_key"]]
+        close = may_link(bars, rows["size"].to_numpy(np.int64), percent)
+        return _joined(rows["set_key"].to_numpy(), first_reached(close))
 
     compared = members.join(holders.select("set_key", "size", "bars"), "set_key")
-    near = _by_blocks(_dealt(compared, F.lit(1 / BLOCK_SETS)), likely, "head long, set_key long")
-    members = stored(connected_components(near.toDF("a", "b"))
+    near = _by_blocks(_dealt(compared, F.lit(1 / BLOCK_SETS)), likely, "a long, b long")
+    members = stored(connected_components(near)
                      .select(F.col("component").alias("head"), F.col("node").alias("set_key"))
                      .join(holders.select("set_key", "row_key", "size"), "set_key"), "likely")
 
@@ -270,10 +282,8 @@ def _links_by_lists(docs: DataFrame, profiles: DataFrame, width: int,
             .dropDuplicates(["set_key"]))
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = rows["set_key"].to_numpy()
-        first = linked_sets([np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent)
-        joined = first != np.arange(len(keys))
-        return pd.DataFrame({"a": keys[joined], "b": keys[first[joined]]})
+        sets = [np.frombuffer(found, np.uint64) for found in rows["shingles"]]
+        return _joined(rows["set_key"].to_numpy(), linked_sets(sets, percent))
 
     weight = F.greatest(F.lit(1 / BLOCK_SETS), 8 * F.col("size") / BLOCK_BYTES)
     return _by_blocks(_dealt(members.drop("row_key"), weight).join(sets, "set_key"), linked,
