@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from valuecast.sources.cohorts import read_cohort_csv, write_cohort_csv
 from valuecast.sources.json_feeds import ingest_catalog, read_json_table
 from valuecast.sources.snapshots import (committed_values, read_snapshots,
-                                         write_snapshots)
+                                         write_run, write_snapshots)
 
 
 def _write(path, text):
@@ -75,6 +75,25 @@ def test_snapshot_store_replaces_only_written_partitions(spark):
     assert len(committed_values(spark, path)) == 2
 
 
+def test_snapshot_store_empties_partitions_and_ignores_stopped_writes(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    c1, c2 = datetime(2021, 1, 1), datetime(2021, 1, 8)
+    empty = spark.createDataFrame([], "cutoff timestamp, v long")
+
+    def stored():
+        return sorted((r.cutoff, r.v) for r in
+                      read_snapshots(spark, path, empty.schema, "cutoff").collect())
+
+    assert stored() == [] and committed_values(spark, path) == []
+    write_snapshots(spark.createDataFrame([(c1, 1), (c2, 2)], empty.schema),
+                    path, "cutoff", [c1, c2])
+    write_run(spark.createDataFrame([(c1, 7)], empty.schema), path, "cutoff")
+    assert stored() == [(c1, 1), (c2, 2)]
+    write_snapshots(empty, path, "cutoff", [c2])
+    assert stored() == [(c1, 1)]
+    assert len(committed_values(spark, path)) == 2
+
+
 def test_sql_snapshot_round_trip(spark):
     from valuecast.sources.sql_snapshot import snapshot_sql
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -3,6 +3,7 @@ and running totals of deposits and withdrawals."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,16 +88,22 @@ def anchored_finance_features(spark: SparkSession, root: str) -> DataFrame:
 def weekly_backfill_rows(fin: DataFrame, registered: DataFrame,
                          start: datetime = BACKFILL_START,
                          end: datetime = BACKFILL_END,
-                         step=BACKFILL_STEP) -> DataFrame:
+                         step=BACKFILL_STEP,
+                         cutoffs: Sequence[datetime] | None = None) -> DataFrame:
     """Per weekly cutoff, calendar window and registered player: deposit and
     withdrawal sums and counts.  Each finance row is copied to the (at most
     nine) cutoffs whose windows hold it, then ONE aggregate per (player,
-    cutoff) fills all windows."""
+    cutoff) fills all windows.  With ``cutoffs``, some of the grid's, only rows
+    between the first and last of them are read, and only those are computed."""
+    if cutoffs:
+        start, end = min(cutoffs), max(cutoffs)
     widest = max(w.length for w in CALENDAR_WINDOWS)
     rows = restrict_to_cohort(fin, registered, ENTITY)
     rows = rows.where((F.col(HOUR) >= _ts_lit(start - widest))
                       & (F.col(HOUR) < _ts_lit(end)))
     spread = explode_to_cutoffs(rows, HOUR, start, end, step, widest)
+    if cutoffs:
+        spread = spread.where(F.col("cutoff").isin(list(cutoffs)))
     slices = trailing_slices(HOUR, "cutoff", CALENDAR_WINDOWS)
     out = windowed_features(spread, ["cutoff", ENTITY], slices,
                             DEPOSIT_METRICS)

@@ -76,12 +76,11 @@ def milestones_stream(rows: DataFrame) -> DataFrame:
 
 
 def run_upserting(stream: DataFrame, table_path: str, checkpoint: str,
-                  keys: list[str], available_now: bool = True,
-                  buckets: int = 64) -> StreamingQuery:
+                  available_now: bool = True) -> StreamingQuery:
     """Start ``stream`` in update mode; each micro-batch's changed rows are
     upserted into the table at ``table_path``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table_path, keys, buckets)
+        upsert(batch, batch_id, table_path)
 
     writer = (stream.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)

@@ -1,54 +1,31 @@
-"""Upsert changed rows into a table stored in hash buckets of its key.
+"""A table kept current by a stream's micro-batches.
 
-Only the buckets a micro-batch touches are read and rewritten (dynamic
-partition overwrite), so the cost of a batch follows its own size and the
-number of buckets, not the size of the table.  Rows carry absolute values,
-so applying the same batch twice gives the same table.
+Each batch writes its changed rows to a folder of its own, named by the batch,
+and readers take the latest row of every key.  A batch costs as much as it
+changes, whatever the size of the table.  No earlier row is ever touched, so a
+crash loses nothing; the replayed batch writes the same folder again.  A table
+belongs to one stream checkpoint, which numbers the batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from valuecast.session import checkpoint_root
-
-BUCKET = "bucket"
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
-
-
-def upsert(batch: DataFrame, path: str, keys: Sequence[str],
-           buckets: int = 64) -> None:
-    """Replace rows of ``batch`` (by ``keys``) in the table at ``path``."""
-    spark = batch.sparkSession
-    checkpoint_root(spark)
-    # The micro-batch is replayable from the stream's source, so caching it
-    # is enough; the merged result below must not depend on the old files.
-    rows = batch.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
-    touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
-    if not touched:
-        rows.unpersist()
-        return
-    try:
-        old = (spark.read.schema(rows.schema).parquet(path)
-               .where(F.col(BUCKET).isin(touched)))
-        merged = old.join(rows.select(*keys), list(keys), "left_anti") \
-            .unionByName(rows)
-    except AnalysisException:
-        merged = rows
-    # Cut the lineage from the files about to be replaced.
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    rows.unpersist()
-
-
-def read_table(spark, path: str) -> DataFrame:
-    """The stored table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+
+BATCH = "batch"
+
+
+def upsert(changed: DataFrame, batch_id: int, path: str) -> None:
+    """Add a micro-batch's rows, at most one per key, to the table at ``path``."""
+    changed.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+
+
+def read_table(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row of each key."""
+    rows = spark.read.parquet(path)
+    values = [c for c in rows.columns if c not in (*keys, BATCH)]
+    return (rows.groupBy(*keys)
+            .agg(F.max_by(F.struct(*values), BATCH).alias("latest"))
+            .select(*keys, "latest.*"))
