@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from valuecast.llm.storage import stored
 
 
-def _ranked(node: str, turn: int) -> Column:
-    """A node with its random rank in this turn; ranks order the nodes anew
-    each time, so that long chains shrink as fast as stars do."""
-    return F.struct(F.xxhash64(F.lit(turn), F.col(node)).alias("rank"),
+def _ranked(node: str, links: str, turn: int) -> Column:
+    """A node with its rank in this turn.  In every other turn those with the most
+    links come first, so that a star merges at once.  Otherwise the order is
+    random and new each time, so that long chains shrink as fast."""
+    most = -F.col(links) if turn % 2 == 0 else F.lit(0)
+    return F.struct(most.alias("links"), F.xxhash64(F.lit(turn), F.col(node)).alias("rank"),
                     F.col(node).alias("node"))
 
 
@@ -36,10 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, turn = edges.where("a <> b"), 0
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
+        links = both.groupBy("a").agg(F.count("*").alias("links"))
+        near = (both.join(links.toDF("b", "links"), "b").groupBy("a")
+                .agg(F.min(_ranked("b", "links", turn)).alias("near")))
         merged = stored(
-            both.groupBy("a").agg(F.min(_ranked("b", turn)).alias("near"))
+            near.join(links, "a")
             .select(F.col("a").alias("from"),
-                    F.least("near", _ranked("a", turn))["node"].alias("into")),
+                    F.least("near", _ranked("a", "links", turn))["node"].alias("into")),
             "merged")
         labels = stored(
             labels.join(merged, labels["label"] == merged["from"], "left")
