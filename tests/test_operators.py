@@ -147,6 +147,24 @@ def test_running_totals_and_crossings(fin):
     assert _by(ffill.collect(), "client_id")[(1,)].crossed_at == D(2021, 1, 8)
 
 
+def test_totals_do_not_depend_on_row_order(spark):
+    # 0.1 + 0.2 + 0.3 and 0.3 + 0.2 + 0.1 differ as sums of doubles.
+    up = [(1, D(2021, 1, d), a) for d, a in ((1, 0.1), (2, 0.2), (3, 0.3))]
+    down = [(2, D(2021, 1, d), a) for d, a in ((1, 0.3), (2, 0.2), (3, 0.1))]
+    odd = [(3, D(2021, 1, 1), None), (3, D(2021, 1, 2), float("nan"))]
+    df = spark.createDataFrame(
+        up + down + odd, "client_id long, at timestamp, amount double").coalesce(1)
+    totals = deposit_totals(df, amount="amount")
+    assert {r.client_id: r.total for r in totals.collect()} == {
+        1: 0.6, 2: 0.6, 3: 0.0}
+    assert not label_by_threshold(totals, 0.6).where("label").count()
+    crossed = first_crossing(df, "client_id", "at", "amount", 0.6)
+    reached = first_crossing(df, "client_id", "at", "amount", 0.6, strict=False)
+    assert {r.crossed_at for r in crossed.collect()} == {None}
+    assert {r.client_id: r.crossed_at for r in reached.collect()} == {
+        1: D(2021, 1, 3), 2: D(2021, 1, 3), 3: None}
+
+
 def test_correlation_pruning(spark):
     rows = list(zip([1, 1, -1, -1], [3, 1, -1, -3], [7, -1, 1, -7],
                     [1, 1, 1, 1]))

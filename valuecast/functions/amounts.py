@@ -6,6 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def exact_sum(amount: Column | str) -> Column:
+    """Sum of money amounts that is the same for every order of rows.
+
+    Sums of doubles differ in their last bits with the order, which can put
+    a total on the wrong side of a threshold taken from the same totals.
+    Amounts are added as decimals with nine places instead; use the result
+    as a decimal in further sums and cast it to double at the end.  NULL,
+    NaN and infinite amounts are skipped; NULL when none is left.
+    """
+    a = F.col(amount) if isinstance(amount, str) else amount
+    return F.sum(a.cast("decimal(28,9)"))
+
+
 def net_amount(deposit: Column | str, withdrawal: Column | str,
                nulls: str = "propagate") -> Column:
     """Deposit minus withdrawal.

@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from valuecast.functions import exact_sum
+
 
 def per_time_sums(df: DataFrame, entity: str, ts: str, amount: str,
                   nulls: str = "zero") -> DataFrame:
-    """Per entity and time: the summed amount (NULL as 0) and the running
-    total up to and including that time.
+    """Per entity and time: the summed amount (NULL as 0, a decimal) and the
+    running total up to and including that time.  The last running total
+    equals the entity's total to the bit.
 
     ``nulls='ffill'`` repeats the previous row's amount for a NULL one, as
     some older reports did; the default treats NULL as 0.
@@ -28,10 +31,11 @@ def per_time_sums(df: DataFrame, entity: str, ts: str, amount: str,
     elif nulls != "zero":
         raise ValueError("nulls must be 'zero' or 'ffill'")
     per_time = df.groupBy(entity, ts).agg(
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("amount_at_time"))
+        F.coalesce(exact_sum(amount), F.lit(0)).alias("amount_at_time"))
     w = (Window.partitionBy(entity).orderBy(ts)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_time.withColumn("running", F.sum("amount_at_time").over(w))
+    return per_time.withColumn(
+        "running", F.sum("amount_at_time").over(w).cast("double"))
 
 
 def running_totals(df: DataFrame, entity: str, ts: str, amount: str,

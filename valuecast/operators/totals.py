@@ -1,8 +1,9 @@
 """Per-entity totals, value thresholds and labels.
 
-Totals are one ``groupBy`` with map-side partial sums.  Thresholds are
-quantiles of the per-entity totals (see :mod:`valuecast.operators.quantiles`)
-and come back as scalars, so labelling is a plain comparison with a literal.
+Totals are one ``groupBy`` with map-side partial sums, exact so that a total
+is the same each time it is taken.  Thresholds are quantiles of the per-entity
+totals (see :mod:`valuecast.operators.quantiles`) and come back as scalars, so
+labelling is a plain comparison with a literal.
 """
 
 from __future__ import annotations
@@ -10,12 +11,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuecast.functions import exact_sum
 from valuecast.operators.quantiles import exact_quantile
 
 
+def _total(amount: str) -> Column:
+    return F.coalesce(exact_sum(amount).cast("double"), F.lit(0.0))
+
+
 def entity_totals(df: DataFrame, entity: str,
                   amounts: Sequence[tuple[str, str]]) -> DataFrame:
     """Per entity: ``rows`` and, per ``(name, column)``, ``{name}_total``
@@ -23,7 +29,7 @@ def entity_totals(df: DataFrame, entity: str,
     (non-NULL values)."""
     aggs = [F.count("*").alias("rows")]
     for name, col in amounts:
-        aggs.append(F.coalesce(F.sum(col), F.lit(0.0)).alias(f"{name}_total"))
+        aggs.append(_total(col).alias(f"{name}_total"))
         aggs.append(F.count(col).alias(f"{name}_count"))
     return df.groupBy(entity).agg(*aggs)
 
@@ -32,8 +38,7 @@ def deposit_totals(df: DataFrame, entity: str = "client_id",
                    amount: str = "deposit_amount_eur",
                    out: str = "total") -> DataFrame:
     """Per entity the sum of ``amount`` with NULLs as 0."""
-    return df.groupBy(entity).agg(
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias(out))
+    return df.groupBy(entity).agg(_total(amount).alias(out))
 
 
 def value_threshold(totals: DataFrame, col: str = "total", q: float = 0.95,
@@ -61,10 +66,9 @@ def total_before(df: DataFrame, times: DataFrame, entity: str, ts: str,
               .join(times.select(entity, before, *keys), entity)
               .where(F.col(ts) < F.col(before)))
     sums = joined.groupBy(entity, *keys).agg(
-        F.count("*").alias("_rows"), F.sum(amount).alias("_s"))
+        F.count("*").alias("_rows"), _total(amount).alias("_s"))
     return (times.join(sums, [entity, *keys], "left")
-            .withColumn(out, F.when(F.col("_rows") > 0,
-                                    F.coalesce(F.col("_s"), F.lit(0.0))))
+            .withColumn(out, F.when(F.col("_rows") > 0, F.col("_s")))
             .drop("_rows", "_s"))
 
 
