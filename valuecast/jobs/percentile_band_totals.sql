@@ -1,7 +1,9 @@
 -- Deposits from each five-percentile band of players by lifetime deposits.
 -- Edges interpolate linearly between the values at ranks floor and ceil of
--- q * (n - 1), evaluated from the nearer end.
-WITH t AS (SELECT client_id, coalesce(sum(deposit_amount_eur), 0) AS total
+-- q * (n - 1), evaluated from the nearer end.  Totals are exact decimal sums,
+-- since many edges are themselves totals.
+WITH t AS (SELECT client_id,
+                  coalesce(sum(deposit_amount_eur::DECIMAL(28, 9))::DOUBLE, 0) AS total
            FROM finance_hourly GROUP BY client_id),
 s AS (SELECT total, row_number() OVER (ORDER BY total) - 1 AS rk FROM t),
 n AS (SELECT count(*) AS n FROM t),
