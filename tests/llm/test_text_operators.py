@@ -47,6 +47,21 @@ def test_names_before_known_values_reveal_unknown_ones(spark, odd_documents):
     assert personal_spans(odd_documents).where("spans = ''").count() == odd_documents.count()
 
 
+def test_patterns_around_known_values_reveal_unknown_ones(spark):
+    # Made-up contacts and secrets: eight known ones teach each pattern.
+    keys = [f"{i}a" * 10 for i in range(1, 9)]
+    rows = [(0, text) for i, key in enumerate(keys) for text in (
+        f"well, my password is {key} for now", f'{{"password": "{key}"}}', f"phone: +1 (212) 555-010{i} ok",
+        f"so user{i}@mail.example is my login")]
+    hidden = {"I think my password is hunter2.": "I think my password is [other].",
+              '{"password": "correct horse"}': '{"password": "[other]"}',
+              "phone: 555 123 4567 ok": "phone: [other] ok", "phone: (020) 7946 0123": "phone: [other]",
+              "but jdoe77 is my login": "but [other] is my login", "this is my life": "this is my life",
+              "here is my view": "here is my view", "that is my turn": "that is my turn"}
+    docs = spark.createDataFrame(rows + [(1, text) for text in hidden], "doc_id long, text string")
+    assert {row.text for row in masked(docs).where("doc_id = 1").collect()} == set(hidden.values())
+
+
 def test_items_are_found_inside_long_documents(spark, odd_documents):
     item = "Alpha beta, gamma delta epsilon zeta eta theta iota."
     rows = [(1, "filler " * 20_000 + item.upper().replace(",", " -")), (2, "alpha beta gamma"), (3, None)]

@@ -1,17 +1,20 @@
 """Personal data and secrets in texts.
 
 Addresses, numbers and keys with a form of their own are found by that form.
-They also serve as seeds for those without: names that stand before a colon or
-equals sign (``phone:``, ``password=``) are scored by how many of the values
-after them are known, values by the names before them, and so on in turn.  What
-follows a name that scores high is then personal data too, whatever its form.
+They also serve as seeds for those without.  What surrounds them makes patterns:
+names before a colon or equals sign (``phone:``, ``"password":``) and up to three
+words before or after a value (``my password is _``, ``_ is my login``).  Patterns
+are scored by how many of all their values are known, values by their patterns,
+and so on in turn.  What a pattern that scores high announces is then personal
+data too, whatever its form.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +23,11 @@ from pyspark.sql import functions as F
 from valuecast.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone", "other")
-#: A name must be followed by known values this often, in this many different cases.
+#: A pattern's values must be known this often, in this many different cases.
 CONFIDENCE, SUPPORT = 0.8, 5
-#: A name must also have one in this many of all named values, which bounds their number.
+#: Words before or after a value that make a pattern.
+REACH = 3
+#: A pattern must also have one in this many of all patterns' values, which bounds their number.
 MOST_NAMES = 1_000_000
 TURNS = 3
 
@@ -33,8 +38,15 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Access keys, and long hexadecimal strings with both letters and digits.
 _KEY = re.compile(r"\bAKIA[0-9A-Z]{16}\b|\b(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,128}\b")
-_VALUE = re.compile(r"""[=:] ?["']?([^\s"',;]{4,})""")
-_NAME = re.compile(r"([^\W\d_][\w-]{1,30}) ?$")
+#: A quoted value may hold any words, a number groups of digits; others end at a space.
+_QUOTED = r"""\"((?:[^"\\\n]|\\.){4,}+)\"|'((?:[^'\\\n]|\\.){4,}+)'"""
+_NUMBER = r"""["']?(\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){3,18})(?![^\s"',;.)\]}>])"""
+_TOKEN = r"""["'(\[{<]*+([^\s"',;]{3,4096}(?<![.)\]}>]))"""
+_VALUE = re.compile(f"{_QUOTED}|{_NUMBER}|{_TOKEN}")
+_SIGN = re.compile(r"[=:][ \t]*+(?![=:\s])")
+_NAME = re.compile(r"""([^\W\d_][\w-]{1,30})["']? ?$""")
+_CHUNK = re.compile(r"\S+")
+_EDGE = ".,;:!?=|*#\"'()[]{}<>"
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -76,54 +88,147 @@ def formed_spans(text: str) -> list[tuple[int, int, int]]:
 
 def named_values(text: str) -> Iterator[tuple[str, int, int]]:
     """Names before a colon or equals sign, with the place of the value after it."""
-    for match in _VALUE.finditer(text):
-        if name := _NAME.search(text, max(0, match.start() - 33), match.start()):
-            yield name[1].lower(), match.start(1), match.end(1)
-
-
-def all_spans(text: str, names: frozenset[str]) -> list[tuple[int, int, int]]:
-    """:func:`formed_spans`, keys, and values after one of ``names`` that don't
-    overlap another span."""
+    for sign in _SIGN.finditer(text):
+        if ((name := _NAME.search(text, max(0, sign.start() - 34), sign.start()))
+                and (value := _VALUE.match(text, sign.end()))):
+            yield f"{name[1].lower()}:", *value.span(value.lastindex)
+
+
+def _around(words: list[str], first: int, after: int) -> Iterator[str]:
+    """Patterns of the value that starts at word ``first`` and ends before ``after``."""
+    if first and words[first - 1]:
+        for n in range(1, min(REACH, first) + 1):
+            yield " ".join(words[first - n:first]) + " _"
+    if after < len(words) and words[after]:
+        for n in range(1, min(REACH, len(words) - after) + 1):
+            yield "_ " + " ".join(words[after:after + n])
+
+
+def edges(patterns: Iterable[str]) -> frozenset[str]:
+    """The words that stand next to the value in ``patterns``."""
+    return frozenset(p.split(" ")[1 if p[0] == "_" else -2] for p in patterns if " " in p)
+
+
+def worded_values(text: str, near: frozenset[str] | None = None) -> Iterator[tuple[str, int, int]]:
+    """Patterns of words around values, with the values' places; if ``near`` is
+    given, at least those next to one of its words."""
+    words = [word.strip(_EDGE) for word in text.lower().split()]
+    if near is not None and near.isdisjoint(words):
+        return
+    chunks, done = [match.span() for match in _CHUNK.finditer(text)], 0
+    for first, (start, end) in enumerate(chunks):
+        if start < done or not (near is None or first and words[first - 1] in near
+                                or first + 1 < len(words) and words[first + 1] in near
+                                or text[start] in "\"'(+0123456789"):
+            continue
+        if value := _VALUE.match(text, start):
+            after, (start, end) = first + 1, value.span(value.lastindex)
+            while after < len(chunks) and chunks[after][0] < end:
+                after += 1
+            if value.lastindex == 3:
+                done = end
+            for pattern in _around(words, first, after):
+                yield pattern, start, end
+
+
+def all_spans(text: str, patterns: frozenset[str],
+              near: frozenset[str] = frozenset()) -> list[tuple[int, int, int]]:
+    """:func:`formed_spans`, keys, and values of one of ``patterns`` (whose
+    :func:`edges` are ``near``) that don't overlap another span."""
     found = formed_spans(text)
     keys = [match.span() for match in _KEY.finditer(text)]
-    keys += [(start, end) for name, start, end in named_values(text) if name in names]
+    if patterns:
+        keys += [(start, end) for pattern, start, end in chain(named_values(text), worded_values(text, near))
+                 if pattern in patterns]
     for start, end in keys:
         if all(end <= other[0] or other[2] <= start for other in found):
             found.append((start, 4, end))
     return sorted(found)
 
 
-def learned_names(documents: DataFrame) -> frozenset[str]:
-    """Names that announce personal data, learned from all of ``documents``.
+def _is_known(start: int, end: int, spans: list[tuple[int, int, int]]) -> bool:
+    """Whether ``spans`` cover at least half of a value."""
+    return 2 * sum(max(0, min(end, s[2]) - max(start, s[0])) for s in spans) >= end - start
+
+
+def _beside(text: str, spans: list[tuple[int, int, int]]) -> frozenset[str]:
+    """The words next to ``spans``."""
+    sides = [side for start, _, end in spans for side in (
+        text[max(0, start - 99):start].rstrip(_EDGE + " \t\n").split()[-1:],
+        text[end:end + 99].lstrip(_EDGE + " \t\n").split(None, 1)[:1])]
+    return frozenset(word.lower().strip(_EDGE) for side in sides for word in side) - {""}
+
+
+def _graph(documents: DataFrame) -> DataFrame:
+    """``pattern``, ``value`` and whether it is ``known`` by its form, for all names
+    and for the patterns of words that are worth a search.
+
+    Those are taken from around known values.  At least half of their values in
+    the same documents must be known, which leaves out everyday words; then their
+    values in all documents count."""
+    columns = "pattern string, value string, known double"
+
+    def rows_of(text: str, found: list[tuple[str, int, int]], known: list[tuple[int, int, int]]) -> list[tuple]:
+        return [(pattern, text[start:end], float(_is_known(start, end, known))) for pattern, start, end in found]
 
-    Names and the values after them form a graph.  A name scores the mean of its
-    values, and a value that is not known by its form the best of its names, as
-    far as that is confident."""
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            rows = set()
+            for text in batch["text"].dropna():
+                known = all_spans(text, frozenset())
+                rows.update(rows_of(text, list(named_values(text)), known))
+                if known:
+                    worded = rows_of(text, list(worded_values(text, _beside(text, known))), known)
+                    own = {row[0] for row in worded if row[2]}
+                    rows.update(row for row in worded if row[0] in own)
+            yield pd.DataFrame(list(rows), columns=["pattern", "value", "known"])
+
+    def distinct(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("pattern", F.xxhash64("value").alias("value")).agg(F.max("known").alias("known"))
+
+    texts = documents.select("text")
+    pairs = stored(distinct(texts.mapInPandas(seeds, columns)), "pairs")
+    worded = F.col("pattern").contains(" ")
+    likely = (pairs.where(worded).groupBy("pattern").agg(F.sum("known").alias("n"), F.count("*").alias("all"))
+              .where((F.col("n") >= SUPPORT) & (2 * F.col("n") >= F.col("all"))))
+    wanted = frozenset(row["pattern"] for row in likely.select("pattern").collect())
+    if not wanted:
+        return pairs.where(~worded)
+    shared = documents.sparkSession.sparkContext.broadcast((wanted, edges(wanted)))
+
+    def matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        patterns, near = shared.value
+        for batch in batches:
+            rows = set()
             for text in batch["text"].dropna():
-                if named := list(named_values(text)):
-                    known = all_spans(text, frozenset())
-                    rows += [(name, text[start:end], float(any(s[0] < end and start < s[2] for s in known)))
-                             for name, start, end in named]
-            yield pd.DataFrame(rows, columns=["name", "value", "known"])
-
-    graph = stored(documents.select("text").mapInPandas(pairs, "name string, value string, known double")
-                   .groupBy("name", F.xxhash64("value").alias("value")).agg(F.max("known").alias("known")),
-                   "graph")
+                if found := [match for match in worded_values(text, near) if match[0] in patterns]:
+                    rows.update(rows_of(text, found, all_spans(text, frozenset())))
+            yield pd.DataFrame(list(rows), columns=["pattern", "value", "known"])
+
+    return stored(pairs.where(~worded).union(distinct(texts.mapInPandas(matches, columns))), "graph")
+
+
+def learned_patterns(documents: DataFrame) -> frozenset[str]:
+    """Patterns that announce personal data, learned from all of ``documents``.
+
+    Patterns and their values form a graph.  A pattern scores the mean of its
+    values, and a value that is not known by its form the best of its patterns,
+    as far as that is confident.  Patterns of words are scored by the known values
+    alone: they overlap, so a rare one would vouch for the everyday words in it."""
+    graph = _graph(documents)
     scored = graph.withColumn("score", F.col("known"))
     for _ in range(TURNS):
-        names = scored.groupBy("name").agg(F.avg("score").alias("trust"), F.count("*").alias("values"))
-        values = (graph.join(names, "name").groupBy("value")
+        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("values"))
+        values = (graph.join(patterns, "pattern").groupBy("value")
                   .agg(F.max(F.when((F.col("trust") >= CONFIDENCE) & (F.col("values") >= SUPPORT),
                                     F.col("trust")).otherwise(0.0)).alias("shared")))
         scored = stored(graph.join(values, "value")
-                        .withColumn("score", F.greatest("known", "shared")).drop("shared"), "scores")
+                        .withColumn("score", F.when(F.col("pattern").contains(" "), F.col("known"))
+                                    .otherwise(F.greatest("known", "shared"))).drop("shared"), "scores")
     least = max(SUPPORT, graph.count() / MOST_NAMES)
-    trusted = (scored.groupBy("name").agg(F.avg("score").alias("trust"), F.count("*").alias("values"))
+    trusted = (scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("values"))
                .where((F.col("trust") >= CONFIDENCE) & (F.col("values") >= least)))
-    return frozenset(row["name"] for row in trusted.select("name").collect())
+    return frozenset(row["pattern"] for row in trusted.select("pattern").collect())
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:
@@ -138,13 +243,14 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     ``spans``, all of them, as ``kind:start:end`` in characters, joined by commas
     in order.  A null text is empty and has none.  Repeated rows give equal rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(learned_names(documents))
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (patterns := learned_patterns(documents), edges(patterns)))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                spans = all_spans(text or "", shared.value)
+                spans = all_spans(text or "", *shared.value)
                 base = [span for span in spans if span[1] < 4]
                 rows.append((*(sum(span[1] == kind for span in base) for kind in range(4)),
                              sha256(_written(base).encode()).hexdigest(), _written(spans)))
@@ -161,13 +267,14 @@ def personal_spans(documents: DataFrame) -> DataFrame:
 def masked(documents: DataFrame) -> DataFrame:
     """``documents`` with every span of personal data in ``text`` replaced by its
     kind, as in ``[email]``.  Other columns stay; a null text stays null."""
-    shared = documents.sparkSession.sparkContext.broadcast(learned_names(documents))
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (patterns := learned_patterns(documents), edges(patterns)))
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
         def one(text: str | None) -> str | None:
             end_of_last, parts = 0, []
-            for start, kind, end in all_spans(text or "", shared.value):
+            for start, kind, end in all_spans(text or "", *shared.value):
                 if start >= end_of_last:
                     parts += [text[end_of_last:start], f"[{KINDS[kind]}]"]
                 end_of_last = max(end_of_last, end)
