@@ -7,6 +7,7 @@ from math import exp
 import pytest
 from pyspark.sql import functions as F
 
+from valuecast.llm import personal_data
 from valuecast.llm.decontamination import contaminated_documents, without_leaks
 from valuecast.llm.lm_scoring import Lattice, piece_scores, score_texts
 from valuecast.llm.mixing import mix_sources
@@ -62,6 +63,20 @@ def test_patterns_around_known_values_reveal_unknown_ones(spark):
     assert {row.text for row in masked(docs).where("doc_id = 1").collect()} == set(hidden.values())
 
 
+def test_rare_names_are_learned_from_large_tables(spark, monkeypatch):
+    # Made-up contacts, beside six million other named values.
+    contacts = spark.createDataFrame([(i, f"contact: user{i}@mail.example ok") for i in range(5)]
+                                     + [(5, "contact: jdoe77 ok")], "doc_id long, text string")
+    few = sorted(masked(contacts).collect())
+    assert few[-1].text == "contact: [other] ok"
+    monkeypatch.setattr(personal_data, "BROADCAST_ROWS", 0)
+    assert sorted(masked(contacts).collect()) == few
+    graph = spark.range(6_000_001).selectExpr("if(id < 6, 'contact:', 'item:') as pattern", "id as value",
+                                              "if(id < 5, 1D, 0D) as known")
+    monkeypatch.setattr(personal_data, "_graph", lambda documents: graph)
+    assert [row.pattern for row in personal_data.learned_patterns(contacts).collect()] == ["contact:"]
+
+
 def test_items_are_found_inside_long_documents(spark, odd_documents):
     item = "Alpha beta, gamma delta epsilon zeta eta theta iota."
     rows = [(1, "filler " * 20_000 + item.upper().replace(",", " -")), (2, "alpha beta gamma"), (3, None)]

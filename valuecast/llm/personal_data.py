@@ -17,18 +17,17 @@ from hashlib import sha256
 from itertools import chain
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuecast.llm.storage import stored
+from valuecast.llm.storage import BROADCAST_ROWS, stored
 
 KINDS = ("email", "ip", "card", "phone", "other")
 #: A pattern's values must be known this often, in this many different cases.
 CONFIDENCE, SUPPORT = 0.8, 5
 #: Words before or after a value that make a pattern.
 REACH = 3
-#: A pattern must also have one in this many of all patterns' values, which bounds their number.
-MOST_NAMES = 1_000_000
 TURNS = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -131,16 +130,11 @@ def worded_values(text: str, near: frozenset[str] | None = None) -> Iterator[tup
                 yield pattern, start, end
 
 
-def all_spans(text: str, patterns: frozenset[str],
-              near: frozenset[str] = frozenset()) -> list[tuple[int, int, int]]:
-    """:func:`formed_spans`, keys, and values of one of ``patterns`` (whose
-    :func:`edges` are ``near``) that don't overlap another span."""
+def all_spans(text: str, places: Iterable[tuple[int, int]] = ()) -> list[tuple[int, int, int]]:
+    """:func:`formed_spans`, keys, and ``places`` of other values that don't overlap
+    another span."""
     found = formed_spans(text)
-    keys = [match.span() for match in _KEY.finditer(text)]
-    if patterns:
-        keys += [(start, end) for pattern, start, end in chain(named_values(text), worded_values(text, near))
-                 if pattern in patterns]
-    for start, end in keys:
+    for start, end in chain([match.span() for match in _KEY.finditer(text)], places):
         if all(end <= other[0] or other[2] <= start for other in found):
             found.append((start, 4, end))
     return sorted(found)
@@ -175,7 +169,7 @@ def _graph(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = set()
             for text in batch["text"].dropna():
-                known = all_spans(text, frozenset())
+                known = all_spans(text)
                 rows.update(rows_of(text, list(named_values(text)), known))
                 if known:
                     worded = rows_of(text, list(worded_values(text, _beside(text, known))), known)
@@ -191,24 +185,44 @@ def _graph(documents: DataFrame) -> DataFrame:
     worded = F.col("pattern").contains(" ")
     likely = (pairs.where(worded).groupBy("pattern").agg(F.sum("known").alias("n"), F.count("*").alias("all"))
               .where((F.col("n") >= SUPPORT) & (2 * F.col("n") >= F.col("all"))))
-    wanted = frozenset(row["pattern"] for row in likely.select("pattern").collect())
-    if not wanted:
+    likely = stored(likely.select("pattern"), "likely")
+    if likely.isEmpty():
         return pairs.where(~worded)
-    shared = documents.sparkSession.sparkContext.broadcast((wanted, edges(wanted)))
+    return stored(pairs.where(~worded).union(distinct(_matches(documents, likely))), "graph")
 
-    def matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        patterns, near = shared.value
+
+def _shared(spark: SparkSession, patterns: DataFrame) -> Broadcast | None:
+    """``patterns`` and their :func:`edges` for every task, or None if they are
+    too many for that."""
+    if patterns.count() > BROADCAST_ROWS:
+        return None
+    known = frozenset(row["pattern"] for row in patterns.select("pattern").collect())
+    return spark.sparkContext.broadcast((known, edges(known)))
+
+
+def _matches(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Every value of ``patterns``: ``text_key``, ``pattern``, ``start``, ``end``,
+    ``value`` and whether it is ``known`` by its form."""
+    shared = _shared(documents.sparkSession, patterns)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted, near = shared.value if shared else (None, None)
         for batch in batches:
-            rows = set()
-            for text in batch["text"].dropna():
-                if found := [match for match in worded_values(text, near) if match[0] in patterns]:
-                    rows.update(rows_of(text, found, all_spans(text, frozenset())))
-            yield pd.DataFrame(list(rows), columns=["pattern", "value", "known"])
+            rows = []
+            for key, text in zip(batch["text_key"], batch["text"]):
+                found = [match for match in chain(named_values(text), worded_values(text, near))
+                         if wanted is None or match[0] in wanted]
+                known = all_spans(text) if found else []
+                rows += [(key, *match, text[match[1]:match[2]], float(_is_known(*match[1:], known)))
+                         for match in found]
+            yield pd.DataFrame(rows, columns=["text_key", "pattern", "start", "end", "value", "known"])
 
-    return stored(pairs.where(~worded).union(distinct(texts.mapInPandas(matches, columns))), "graph")
+    found = (documents.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
+             .mapInPandas(find, "text_key long, pattern string, start long, end long, value string, known double"))
+    return found if shared else found.join(patterns.select("pattern"), "pattern", "left_semi")
 
 
-def learned_patterns(documents: DataFrame) -> frozenset[str]:
+def learned_patterns(documents: DataFrame) -> DataFrame:
     """Patterns that announce personal data, learned from all of ``documents``.
 
     Patterns and their values form a graph.  A pattern scores the mean of its
@@ -225,10 +239,31 @@ def learned_patterns(documents: DataFrame) -> frozenset[str]:
         scored = stored(graph.join(values, "value")
                         .withColumn("score", F.when(F.col("pattern").contains(" "), F.col("known"))
                                     .otherwise(F.greatest("known", "shared"))).drop("shared"), "scores")
-    least = max(SUPPORT, graph.count() / MOST_NAMES)
     trusted = (scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("values"))
-               .where((F.col("trust") >= CONFIDENCE) & (F.col("values") >= least)))
-    return frozenset(row["pattern"] for row in trusted.select("pattern").collect())
+               .where((F.col("trust") >= CONFIDENCE) & (F.col("values") >= SUPPORT)))
+    return stored(trusted.select("pattern"), "patterns")
+
+
+def _searched(documents: DataFrame) -> tuple[DataFrame, Broadcast | None]:
+    """``documents``, each as a ``row`` with the ``places`` of its patterns' values,
+    or without places and with the patterns to search for."""
+    patterns = learned_patterns(documents)
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+    if shared := _shared(documents.sparkSession, patterns):
+        return rows.select("row", F.lit(None).cast("array<array<long>>").alias("places")), shared
+    places = _matches(documents, patterns).groupBy("text_key").agg(
+        F.collect_set(F.array("start", "end")).alias("places"))
+    return rows.join(places, "text_key", "left").select("row", "places"), None
+
+
+def _spans_of(text: str | None, places: Iterable | None, shared: Broadcast | None) -> list[tuple[int, int, int]]:
+    """:func:`all_spans` of a row of :func:`_searched`."""
+    text = text or ""
+    if shared:
+        patterns, near = shared.value
+        places = [match[1:] for match in chain(named_values(text), worded_values(text, near))
+                  if match[0] in patterns] if patterns else []
+    return all_spans(text, () if places is None else sorted((int(start), int(end)) for start, end in places))
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:
@@ -243,14 +278,13 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     ``spans``, all of them, as ``kind:start:end`` in characters, joined by commas
     in order.  A null text is empty and has none.  Repeated rows give equal rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (patterns := learned_patterns(documents), edges(patterns)))
+    rows, shared = _searched(documents.select("doc_id", "text"))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                spans = all_spans(text or "", *shared.value)
+            for text, places in zip(batch["text"], batch["places"]):
+                spans = _spans_of(text, places, shared)
                 base = [span for span in spans if span[1] < 4]
                 rows.append((*(sum(span[1] == kind for span in base) for kind in range(4)),
                              sha256(_written(base).encode()).hexdigest(), _written(spans)))
@@ -259,7 +293,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
             yield found.assign(doc_id=batch["doc_id"].to_numpy())
 
     # Ids travel as text: pandas would turn a column with nulls into floats.
-    return (documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+    return (rows.select(F.col("row.doc_id").cast("string").alias("doc_id"), "row.text", "places").mapInPandas(
         find, "doc_id string, n_email long, n_ip long, n_card long, n_phone long, "
         "base_sha256 string, spans string").withColumn("doc_id", F.col("doc_id").cast("long")))
 
@@ -267,21 +301,21 @@ def personal_spans(documents: DataFrame) -> DataFrame:
 def masked(documents: DataFrame) -> DataFrame:
     """``documents`` with every span of personal data in ``text`` replaced by its
     kind, as in ``[email]``.  Other columns stay; a null text stays null."""
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (patterns := learned_patterns(documents), edges(patterns)))
+    rows, shared = _searched(documents)
 
     @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        def one(text: str | None) -> str | None:
+    def mask(texts: pd.Series, places: pd.Series) -> pd.Series:
+        def one(text: str | None, places: Iterable | None) -> str | None:
             end_of_last, parts = 0, []
-            for start, kind, end in all_spans(text or "", *shared.value):
+            for start, kind, end in _spans_of(text, places, shared):
                 if start >= end_of_last:
                     parts += [text[end_of_last:start], f"[{KINDS[kind]}]"]
                 end_of_last = max(end_of_last, end)
             return "".join([*parts, text[end_of_last:]]) if parts else text
-        return texts.map(one)
+        return pd.Series(map(one, texts, places), dtype=object)
 
-    return documents.withColumn("text", mask("text"))
+    return rows.select(*((mask("row.text", "places") if name == "text" else F.col("row")[name]).alias(name)
+                         for name in documents.columns))
 
 
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
