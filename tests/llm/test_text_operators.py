@@ -53,16 +53,27 @@ def test_patterns_around_known_values_reveal_unknown_ones(spark):
     keys = [f"{i}a" * 10 for i in range(1, 9)]
     rows = [(0, text) for i, key in enumerate(keys) for text in (
         f"well, my password is {key} for now", f'{{"password": "{key}"}}', f"phone: +1 (212) 555-010{i} ok",
-        f"so user{i}@mail.example is my login")]
+        f"so user{i}@mail.example is my login",
+        f"see the admin{i}@mail.example, the ending, the ending, the ending")]
     hidden = {"I think my password is hunter2.": "I think my password is [other].",
               '{"password": "correct horse"}': '{"password": "[other]"}',
               "phone: 555 123 4567 ok": "phone: [other] ok", "phone: (020) 7946 0123": "phone: [other]",
               "but jdoe77 is my login": "but [other] is my login", "this is my life": "this is my life",
-              "here is my view": "here is my view", "that is my turn": "that is my turn"}
+              "here is my view": "here is my view", "that is my turn": "that is my turn",
+              "in the ending": "in the ending"}
     docs = spark.createDataFrame(rows + [(1, text) for text in hidden], "doc_id long, text string")
     assert {row.text for row in masked(docs).where("doc_id = 1").collect()} == set(hidden.values())
 
 
+def test_names_are_learned_through_long_chains(spark):
+    # Made up for the test: each name needs the values it shares with the one before.
+    rows = [(k, f"field-{'abcdefgh'[k]}: {value} ok") for k in range(8) for value in
+            [f"user{k}.{i}@mail.example" for i in range(22)] + [f"secret{j}x{i}" for j in (k - 1, k) if j >= 0
+                                                                for i in range(4)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert personal_spans(docs).where("spans = ''").count() == 0
+
+
 def test_rare_names_are_learned_from_large_tables(spark, monkeypatch):
     # Made-up contacts, beside six million other named values.
     contacts = spark.createDataFrame([(i, f"contact: user{i}@mail.example ok") for i in range(5)]
@@ -72,7 +83,7 @@ def test_rare_names_are_learned_from_large_tables(spark, monkeypatch):
     monkeypatch.setattr(personal_data, "BROADCAST_ROWS", 0)
     assert sorted(masked(contacts).collect()) == few
     graph = spark.range(6_000_001).selectExpr("if(id < 6, 'contact:', 'item:') as pattern", "id as value",
-                                              "if(id < 5, 1D, 0D) as known")
+                                              "if(id < 5, 1D, 0D) as known", "1L as weight")
     monkeypatch.setattr(personal_data, "_graph", lambda documents: graph)
     assert [row.pattern for row in personal_data.learned_patterns(contacts).collect()] == ["contact:"]
 

@@ -12,6 +12,7 @@ data too, whatever its form.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from itertools import chain
@@ -21,14 +22,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuecast.llm.storage import BROADCAST_ROWS, stored
+from valuecast.llm.storage import BROADCAST_ROWS, small_side, stored
 
 KINDS = ("email", "ip", "card", "phone", "other")
 #: A pattern's values must be known this often, in this many different cases.
 CONFIDENCE, SUPPORT = 0.8, 5
 #: Words before or after a value that make a pattern.
 REACH = 3
-TURNS = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -159,15 +159,16 @@ def _graph(documents: DataFrame) -> DataFrame:
 
     Those are taken from around known values.  At least half of their values in
     the same documents must be known, which leaves out everyday words; then their
-    values in all documents count."""
-    columns = "pattern string, value string, known double"
+    values in all documents count.  A value's ``weight`` is 1 after a name, and its
+    occurrences otherwise: everyday words are followed by few different words."""
+    columns = "pattern string, value string, known double, times long"
 
     def rows_of(text: str, found: list[tuple[str, int, int]], known: list[tuple[int, int, int]]) -> list[tuple]:
         return [(pattern, text[start:end], float(_is_known(start, end, known))) for pattern, start, end in found]
 
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = set()
+            rows = Counter()
             for text in batch["text"].dropna():
                 known = all_spans(text)
                 rows.update(rows_of(text, list(named_values(text)), known))
@@ -175,20 +176,24 @@ def _graph(documents: DataFrame) -> DataFrame:
                     worded = rows_of(text, list(worded_values(text, _beside(text, known))), known)
                     own = {row[0] for row in worded if row[2]}
                     rows.update(row for row in worded if row[0] in own)
-            yield pd.DataFrame(list(rows), columns=["pattern", "value", "known"])
+            yield pd.DataFrame([(*row, times) for row, times in rows.items()],
+                               columns=["pattern", "value", "known", "times"])
 
     def distinct(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("pattern", F.xxhash64("value").alias("value")).agg(F.max("known").alias("known"))
+        return pairs.groupBy("pattern", F.xxhash64("value").alias("value")).agg(
+            F.max("known").alias("known"),
+            F.when(F.col("pattern").contains(" "), F.sum("times")).otherwise(1).alias("weight"))
 
     texts = documents.select("text")
     pairs = stored(distinct(texts.mapInPandas(seeds, columns)), "pairs")
     worded = F.col("pattern").contains(" ")
-    likely = (pairs.where(worded).groupBy("pattern").agg(F.sum("known").alias("n"), F.count("*").alias("all"))
-              .where((F.col("n") >= SUPPORT) & (2 * F.col("n") >= F.col("all"))))
+    likely = (pairs.where(worded).groupBy("pattern").agg(
+        F.sum("known").alias("n"), (F.sum(F.col("known") * F.col("weight")) / F.sum("weight")).alias("share"))
+        .where((F.col("n") >= SUPPORT) & (F.col("share") >= 0.5)))
     likely = stored(likely.select("pattern"), "likely")
     if likely.isEmpty():
         return pairs.where(~worded)
-    return stored(pairs.where(~worded).union(distinct(_matches(documents, likely))), "graph")
+    return stored(pairs.where(~worded).union(distinct(_matches(documents, likely).withColumn("times", F.lit(1)))), "graph")
 
 
 def _shared(spark: SparkSession, patterns: DataFrame) -> Broadcast | None:
@@ -229,19 +234,23 @@ def learned_patterns(documents: DataFrame) -> DataFrame:
     values, and a value that is not known by its form the best of its patterns,
     as far as that is confident.  Patterns of words are scored by the known values
     alone: they overlap, so a rare one would vouch for the everyday words in it."""
-    graph = _graph(documents)
-    scored = graph.withColumn("score", F.col("known"))
-    for _ in range(TURNS):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("values"))
-        values = (graph.join(patterns, "pattern").groupBy("value")
-                  .agg(F.max(F.when((F.col("trust") >= CONFIDENCE) & (F.col("values") >= SUPPORT),
-                                    F.col("trust")).otherwise(0.0)).alias("shared")))
-        scored = stored(graph.join(values, "value")
-                        .withColumn("score", F.when(F.col("pattern").contains(" "), F.col("known"))
-                                    .otherwise(F.greatest("known", "shared"))).drop("shared"), "scores")
-    trusted = (scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("values"))
-               .where((F.col("trust") >= CONFIDENCE) & (F.col("values") >= SUPPORT)))
-    return stored(trusted.select("pattern"), "patterns")
+    graph, trusted, last = _graph(documents), None, None
+    while True:
+        scored = graph.withColumn("score", F.col("known"))
+        if trusted is not None:
+            shared = stored(graph.where("known = 0").join(small_side(trusted), "pattern")
+                            .groupBy("value").agg(F.max("trust").alias("shared")), "shared")
+            scored = graph.join(small_side(shared), "value", "left").withColumn(
+                "score", F.when(F.col("pattern").contains(" "), F.col("known"))
+                .otherwise(F.greatest("known", F.coalesce("shared", F.lit(0.0)))))
+        # Trust only rises, and in steps of a hundredth, so this comes to an end.
+        trusted = stored(scored.groupBy("pattern").agg(
+            (F.floor(100 * F.sum(F.col("score") * F.col("weight")) / F.sum("weight") + 1e-9) / 100).alias("trust"), F.count("*").alias("values"))
+            .where((F.col("trust") >= CONFIDENCE) & (F.col("values") >= SUPPORT)).drop("values"), "trusted")
+        now = trusted.agg(F.count("*"), F.sum(F.round(100 * F.col("trust")).cast("long"))).first()
+        if now == last or not now[0]:
+            return trusted
+        last = now
 
 
 def _searched(documents: DataFrame) -> tuple[DataFrame, Broadcast | None]:
