@@ -29,11 +29,13 @@ class Metric:
 
     fn: ``sum`` (NULL-skipping, 0 when only NULLs), ``count`` (non-NULL
     values), ``sum_bool`` (true values), ``mean_bool`` (share of true among
-    non-NULL), ``rows`` (row count; ``col`` unused).
+    non-NULL), ``rows`` (row count; ``col`` unused), ``ratio`` (sum of ``col``
+    over sum of ``of``).
     """
     name: str
     fn: str
     col: str | None = None
+    of: str | None = None
 
 
 @dataclass(frozen=True)
@@ -117,9 +119,38 @@ def _agg_sql(metric: Metric, cond: str) -> str:
         return f"sum(CASE WHEN {cond} THEN CAST({x} AS INT) END)"
     if metric.fn == "mean_bool":
         return f"avg(CASE WHEN {cond} THEN CAST({x} AS INT) END)"
+    if metric.fn == "ratio":
+        return (f"try_divide(sum(CASE WHEN {cond} THEN {x} END), "
+                f"sum(CASE WHEN {cond} THEN `{metric.of}` END))")
     raise ValueError(f"unknown aggregate {metric.fn!r}")
 
 
+def partial_sums(df: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]
+                 ) -> tuple[DataFrame, tuple[Metric, ...]]:
+    """Add up ``df`` per ``keys`` before its rows are joined or copied.
+
+    Returns one row per key tuple and the metrics that give the same results
+    on those rows as ``metrics`` on ``df``.  With an hour among the keys, an
+    entity has at most one row an hour, however active it is."""
+    sums, merged = {}, []
+    for m in metrics:
+        if m.fn == "rows":
+            sums["_rows"] = F.count("*")
+            merged.append(Metric(m.name, "sum", "_rows"))
+            continue
+        total, seen = f"_sum_{m.col}", f"_n_{m.col}"
+        x = F.col(m.col)
+        sums[total] = F.sum(x.cast("int") if m.fn in ("sum_bool", "mean_bool") else x)
+        if m.fn in ("count", "mean_bool"):
+            sums[seen] = F.count(x)
+        merged.append({"sum": Metric(m.name, "sum", total),
+                       "sum_bool": Metric(m.name, "sum", total),
+                       "count": Metric(m.name, "sum", seen),
+                       "mean_bool": Metric(m.name, "ratio", total, seen)}[m.fn])
+    return (df.groupBy(*keys).agg(*(c.alias(name) for name, c in sums.items())),
+            tuple(merged))
+
+
 def conditional_aggregate(df: DataFrame, keys: Sequence[str],
                           slices: Sequence[Slice], metrics: Sequence[Metric],
                           name_fmt: str = "{metric}_{tag}") -> DataFrame:
