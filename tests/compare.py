@@ -2,6 +2,7 @@
 
 import math
 import os
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -34,6 +35,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if type(v) is date:
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return v.item()
     return v

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import sf_dir
-from valuecast.jobs import activity, finance, reports, scores, wide
+from valuecast.jobs import activity, daily, finance, reports, scores, wide
 from valuecast.jobs import reference_sql
 
 JOBS = {
@@ -65,6 +65,9 @@ JOBS_EXTRA = {
     "measure_correlations": activity.measure_correlations,
     "correlated_columns": activity.correlated_columns,
     "aggregation_spec": activity.aggregation_spec,
+    "session_duration_features": activity.session_duration_features,
+    "player_daily_activity": daily.player_daily_activity,
+    "cohort_value_curve": reports.cohort_value_curve,
 }
 
 

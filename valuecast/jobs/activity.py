@@ -104,6 +104,29 @@ def parse_session_times(spark: SparkSession, root: str) -> DataFrame:
                     .alias("duration_seconds"))
 
 
+def session_duration_features(spark: SparkSession, root: str,
+                              cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Per calendar window and player: sessions started in it, how many of them
+    were still open at the cutoff or end before they start, and the total and
+    mean seconds of the others.  What happens after the cutoff changes nothing."""
+    s = session_times(spark, root).where(
+        trailing_window_filter("start_at", cutoff, CALENDAR_WINDOWS))
+    still_open = F.col("end_at").isNull() | (F.col("end_at") >= F.lit(cutoff))
+    kind = (F.when(still_open, "open").when(F.col("end_at") < F.col("start_at"), "reversed")
+            .otherwise("timed"))
+    names = F.array(*[F.when(w.cond, F.lit(w.tag)) for w in
+                      trailing_slices("start_at", cutoff, CALENDAR_WINDOWS)])
+    rows = s.select(ENTITY, kind.alias("kind"), F.explode(F.array_compact(names)).alias("window"),
+                    elapsed_seconds("start_at", "end_at").alias("seconds"))
+    timed = F.when(F.col("kind") == "timed", F.col("seconds"))
+    return rows.groupBy("window", ENTITY).agg(
+        F.count("*").alias("sessions"),
+        F.count_if(F.col("kind") == "open").alias("open_sessions"),
+        F.count_if(F.col("kind") == "reversed").alias("reversed_sessions"),
+        F.coalesce(F.sum(timed), F.lit(0)).alias("total_seconds"),
+        F.avg(timed).alias("mean_seconds"))
+
+
 def approx_distinct_devices(spark: SparkSession, root: str,
                             rsd: float = 0.01) -> DataFrame:
     """Per player: sessions and HyperLogLog++ estimates of distinct devices

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from valuecast.functions import (elapsed_days, log2_bin_index, net_amount,
                                  time_bucket, uniform_bin_index)
+from valuecast.functions.amounts import exact_sum
 from valuecast.jobs.common import (DEPOSIT, ENTITY, HOUR, WITHDRAWAL, finance,
                                    finance_milestones, finance_totals,
                                    high_value_threshold, registrations, table,
@@ -222,3 +223,29 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     return out
 
+
+def cohort_value_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per month in which players started and month since: how many of them were
+    active, what they deposited, and the deposits so far in all and per player.
+    Months without activity have rows too.
+
+    Activity is added up per player and month first; the windows then run over
+    cohorts, which are as few as the months."""
+    month = F.trunc("timestamp_hour", "month")
+    players = finance(spark, root).groupBy("client_id", month.alias("month")).agg(
+        exact_sum("deposit_amount_eur").alias("deposit"))
+    starts = players.groupBy("client_id").agg(F.min("month").alias("start"))
+    active = players.join(starts, "client_id").groupBy("start", "month").agg(
+        F.count("*").alias("active_players"), F.sum("deposit").alias("deposit"))
+    last = active.agg(F.max("month").alias("last"))
+    grid = (active.where("month = start").crossJoin(F.broadcast(last))
+            .select("start", F.col("active_players").alias("players"),
+                    F.explode(F.sequence("start", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    so_far = Window.partitionBy("start").orderBy("month")
+    filled = grid.join(active, ["start", "month"], "left").select(
+        F.date_format("start", "yyyy-MM").alias("cohort"),
+        F.months_between("month", "start").cast("bigint").alias("month_no"), "players",
+        F.coalesce("active_players", F.lit(0)).alias("active_players"),
+        F.coalesce(F.col("deposit").cast("double"), F.lit(0.0)).alias("deposit_total"),
+        F.coalesce(F.sum("deposit").over(so_far).cast("double"), F.lit(0.0)).alias("cumulative_deposit"))
+    return filled.withColumn("deposit_per_player", F.col("cumulative_deposit") / F.col("players"))
