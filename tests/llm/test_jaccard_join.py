@@ -1,10 +1,12 @@
 """The similarity join against all pairs, on made-up texts."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from valuecast.llm.jaccard_join import jaccard_groups, without_near_copies
+from valuecast.llm.jaccard_join import jaccard_groups, linked_sets, without_near_copies
 
 
 def shingles(text, width):
@@ -46,3 +48,15 @@ def test_odd_rows(odd_documents):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4, 5, 6, 7]
     assert kept.columns == odd_documents.columns
     assert without_near_copies(odd_documents.limit(0)).count() == 0
+
+
+def test_many_sets_are_compared_in_little_memory():
+    """Groups of similar sets, made up for the test, as large as a task gets them."""
+    rng = np.random.default_rng(2)
+    bases = rng.integers(0, 2**63, (40, 900), np.uint64)
+    sets = [np.sort(np.where(rng.random(900) < 0.02, rng.integers(0, 2**63, 900, np.uint64), bases[i % 40])) for i in range(4000)]
+    tracemalloc.start()
+    first = linked_sets(sets, 90)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (first == np.arange(4000) % 40).all() and peak < 100e6

@@ -160,36 +160,52 @@ def _links_by_subsets(profiles: DataFrame, percent: int) -> DataFrame:
             .select(F.col("set_key").alias("a"), F.col("closest.set_key").alias("b")))
 
 
+def _slices(n: int, step: int = 256) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, n, step))
+
+
 def first_reached(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the first one that it is
     linked to, directly or through others."""
     np.fill_diagonal(linked, True)
-    first = np.arange(len(linked), dtype=np.int32)
+    first, last = np.arange(len(linked), dtype=np.int32), np.int32(len(linked))
     while True:
-        lower = np.where(linked, first[None, :], len(linked)).min(axis=1).astype(np.int32)
+        lower = np.concatenate([np.where(linked[rows], first, last).min(axis=1)
+                                for rows in _slices(len(linked))])
         if (lower == first).all():
             return first
         first = lower
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first one in the list that it is linked to, directly
-    or through others.  Common elements are counted by a product of incidence
-    matrices, a few thousand elements at a time."""
+    """For each sorted set, the first one in the list that it is linked to, directly
+    or through others.  Common elements are counted by products of incidence
+    matrices, for one range of elements after the other and a few hundred sets at a
+    time, so that only the counts take more than a few megabytes."""
     sizes = np.array([len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    shared = count[column] > 1
-    row, column = row[shared], (np.cumsum(count > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common, wide = np.zeros((len(sets),) * 2), 2048
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, wide):
-        here = slice(*np.searchsorted(column, (start, start + wide)))
-        holds = np.zeros((len(sets), wide), np.float32)
-        holds[row[here], column[here] - start] = 1
-        common += holds @ holds.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    common, wide = np.zeros((len(sets),) * 2, np.float32), 512
+    ranges = int(sizes.sum()) // 150_000 + 1
+    bounds = np.array([k * (2**64 // ranges) for k in range(1, ranges)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(s, bounds), len(s)] for s in sets])
+    for k in range(ranges):
+        row = np.repeat(np.arange(len(sets)), cuts[:, k + 1] - cuts[:, k])
+        _, column, count = np.unique(np.concatenate([s[a:b] for s, a, b in zip(sets, cuts[:, k], cuts[:, k + 1])]),
+                                     return_inverse=True, return_counts=True)
+        shared = count[column] > 1
+        row, column = row[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, wide):
+            here = slice(*np.searchsorted(column, (start, start + wide)))
+            holds = np.zeros((len(sets), min(wide, int(column[-1]) + 1 - start)), np.float32)
+            holds[row[here], column[here] - start] = 1
+            for rows in _slices(len(sets)):
+                common[rows] += holds[rows] @ holds.T
+    linked = np.empty(common.shape, bool)
+    for rows in _slices(len(sets), 64):
+        both = common[rows].astype(np.int64)
+        linked[rows] = 100 * both >= percent * (sizes[rows, None] + sizes - both)
+    del common, both
     return first_reached(linked)
 
 
