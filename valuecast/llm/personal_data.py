@@ -3,19 +3,21 @@
 Addresses, numbers and keys with a form of their own are found by that form.
 They also serve as seeds for those without.  What surrounds them makes patterns:
 names before a colon or equals sign (``phone:``, ``"password":``) and up to three
-words before or after a value (``my password is _``, ``_ is my login``).  Patterns
-are scored by how many of all their values are known, values by their patterns,
-and so on in turn.  What a pattern that scores high announces is then personal
-data too, whatever its form.
+words before or after a value (``my password is _``, ``_ is my login``).  A name is
+scored by how many of its values are known, words by how often a known value stands
+beside them.  Patterns that score high make their other values known, which can
+confirm further patterns, until no more are found.  What they announce is then
+personal data too, whatever its form.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import chain
+from itertools import accumulate, chain
 
 import pandas as pd
 from pyspark import Broadcast
@@ -36,14 +38,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Access keys, and long hexadecimal strings with both letters and digits.
-_KEY = re.compile(r"\bAKIA[0-9A-Z]{16}\b|\b(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,128}\b")
-#: A quoted value may hold any words, a number groups of digits; others end at a space.
+_KEY = re.compile(r"\bAKIA[0-9A-Z]{16}\b|\b(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{16,}+\b")
+#: A quoted value may hold any words, a number groups of digits.
 _QUOTED = r"""\"((?:[^"\\\n]|\\.){4,}+)\"|'((?:[^'\\\n]|\\.){4,}+)'"""
 _NUMBER = r"""["']?(\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){3,18})(?![^\s"',;.)\]}>])"""
-_TOKEN = r"""["'(\[{<]*+([^\s"',;]{3,4096}(?<![.)\]}>]))"""
-_VALUE = re.compile(f"{_QUOTED}|{_NUMBER}|{_TOKEN}")
+_GROUPED = re.compile(f"{_QUOTED}|{_NUMBER}")
+#: Other values follow opening marks and end at a space, quote, comma or semicolon.
+_OPENING = re.compile(r"""["'(\[{<]*+""")
+_RUN = re.compile(r"""[^\s"',;]*+""")
 _SIGN = re.compile(r"[=:][ \t]*+(?![=:\s])")
-_NAME = re.compile(r"""([^\W\d_][\w-]{1,30})["']? ?$""")
 _CHUNK = re.compile(r"\S+")
 _EDGE = ".,;:!?=|*#\"'()[]{}<>"
 
@@ -85,12 +88,44 @@ def formed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+class _Values:
+    """Finds the values of a text.  Places asked for in order take time in
+    proportion to the text, even if it is one long word."""
+
+    def __init__(self, text: str):
+        self.text, self.first, self.end, self.last = text, 0, 0, 0
+
+    def at(self, place: int) -> tuple[int, int, bool] | None:
+        """Start and end of the value at ``place``, and whether it is a number."""
+        if grouped := _GROUPED.match(self.text, place):
+            return *grouped.span(grouped.lastindex), grouped.lastindex == 3
+        start = _OPENING.match(self.text, place).end()
+        if not self.first <= start < self.end:
+            self.first, self.end = _RUN.match(self.text, start).span()
+            self.last = self.first + len(self.text[self.first:self.end].rstrip(".)]}>"))
+        return (start, self.last, False) if self.last - start > 2 else None
+
+
+def _name_before(text: str, end: int) -> str:
+    """The name that ends at ``end``, perhaps with a quote and a space after it."""
+    end -= text[end - 1:end] == " "
+    end -= text[end - 1:end] in ("'", '"')
+    start = end
+    while start and (text[start - 1].isalnum() or text[start - 1] in "_-"):
+        start -= 1
+    return text[start:end].lstrip("0123456789_-").lower()
+
+
 def named_values(text: str) -> Iterator[tuple[str, int, int]]:
     """Names before a colon or equals sign, with the place of the value after it."""
+    values = _Values(text)
     for sign in _SIGN.finditer(text):
-        if ((name := _NAME.search(text, max(0, sign.start() - 34), sign.start()))
-                and (value := _VALUE.match(text, sign.end()))):
-            yield f"{name[1].lower()}:", *value.span(value.lastindex)
+        if len(name := _name_before(text, sign.start())) > 1 and (value := values.at(sign.end())):
+            yield f"{name}:", *value[:2]
+
+
+def _words(text: str) -> list[str]:
+    return [word.strip(_EDGE) for word in text.lower().split()]
 
 
 def _around(words: list[str], first: int, after: int) -> Iterator[str]:
@@ -105,95 +140,176 @@ def _around(words: list[str], first: int, after: int) -> Iterator[str]:
 
 def edges(patterns: Iterable[str]) -> frozenset[str]:
     """The words that stand next to the value in ``patterns``."""
-    return frozenset(p.split(" ")[1 if p[0] == "_" else -2] for p in patterns if " " in p)
+    return frozenset(p.split(" ")[1 if p.startswith("_ ") else -2] for p in patterns if " " in p)
 
 
-def worded_values(text: str, near: frozenset[str] | None = None) -> Iterator[tuple[str, int, int]]:
-    """Patterns of words around values, with the values' places; if ``near`` is
-    given, at least those next to one of its words."""
-    words = [word.strip(_EDGE) for word in text.lower().split()]
-    if near is not None and near.isdisjoint(words):
+def worded_values(text: str, near: frozenset[str] = frozenset(),
+                  places: Iterable[int] = ()) -> Iterator[tuple[str, int, int]]:
+    """Patterns of words around values, with the values' places: at least those next
+    to a word of ``near``, and those in whose first word one of ``places`` lies."""
+    words = _words(text)
+    beside = [] if near.isdisjoint(words) else [i for i, word in enumerate(words) if word in near]
+    if not beside and not places:
         return
-    chunks, done = [match.span() for match in _CHUNK.finditer(text)], 0
-    for first, (start, end) in enumerate(chunks):
-        if start < done or not (near is None or first and words[first - 1] in near
-                                or first + 1 < len(words) and words[first + 1] in near
-                                or text[start] in "\"'(+0123456789"):
-            continue
-        if value := _VALUE.match(text, start):
-            after, (start, end) = first + 1, value.span(value.lastindex)
-            while after < len(chunks) and chunks[after][0] < end:
-                after += 1
-            if value.lastindex == 3:
+    chunks = [match.span() for match in _CHUNK.finditer(text)]
+    starts = [start for start, _ in chunks]
+    firsts = {bisect_right(starts, place) - 1 for place in places}
+    if beside:
+        firsts.update(i + 1 for i in beside if i + 1 < len(chunks))
+        firsts.update(i - 1 for i in beside if i)
+        firsts.update(i for i, start in enumerate(starts) if text[start] in "\"'(+0123456789")
+    values, done = _Values(text), 0
+    for first in sorted(firsts):
+        if starts[first] >= done and (value := values.at(starts[first])):
+            start, end, number = value
+            if number:
                 done = end
-            for pattern in _around(words, first, after):
+            for pattern in _around(words, first, bisect_left(starts, end)):
                 yield pattern, start, end
 
 
 def all_spans(text: str, places: Iterable[tuple[int, int]] = ()) -> list[tuple[int, int, int]]:
-    """:func:`formed_spans`, keys, and ``places`` of other values that don't overlap
-    another span."""
+    """:func:`formed_spans`, keys, and ``places`` (in order) of other values that
+    don't overlap another span."""
     found = formed_spans(text)
-    for start, end in chain([match.span() for match in _KEY.finditer(text)], places):
-        if all(end <= other[0] or other[2] <= start for other in found):
-            found.append((start, 4, end))
-    return sorted(found)
+    for others in ([match.span() for match in _KEY.finditer(text)], places):
+        starts, ends = [span[0] for span in found], list(accumulate((span[2] for span in found), max))
+        free, last = [], 0
+        for start, end in others:
+            before = bisect_left(starts, end)
+            if start >= last and (not before or ends[before - 1] <= start):
+                free.append((start, 4, end))
+                last = end
+        found = sorted(found + free)
+    return found
 
 
-def _is_known(start: int, end: int, spans: list[tuple[int, int, int]]) -> bool:
-    """Whether ``spans`` cover at least half of a value."""
-    return 2 * sum(max(0, min(end, s[2]) - max(start, s[0])) for s in spans) >= end - start
+class _Cover:
+    """What part of a text ``spans`` (in order) cover."""
 
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        self.starts, self.ends, self.lengths = [], [], [0]
+        for start, _, end in spans:
+            start = max(start, self.ends[-1] if self.ends else 0)
+            if start < end:
+                self.starts.append(start)
+                self.ends.append(end)
+                self.lengths.append(self.lengths[-1] + end - start)
 
-def _beside(text: str, spans: list[tuple[int, int, int]]) -> frozenset[str]:
-    """The words next to ``spans``."""
-    sides = [side for start, _, end in spans for side in (
-        text[max(0, start - 99):start].rstrip(_EDGE + " \t\n").split()[-1:],
-        text[end:end + 99].lstrip(_EDGE + " \t\n").split(None, 1)[:1])]
-    return frozenset(word.lower().strip(_EDGE) for side in sides for word in side) - {""}
+    def _until(self, place: int) -> int:
+        before = bisect_left(self.starts, place)
+        return self.lengths[before] - (max(0, self.ends[before - 1] - place) if before else 0)
 
+    def holds(self, start: int, end: int) -> bool:
+        """Whether at least half of a value is covered."""
+        return 2 * (self._until(end) - self._until(start)) >= end - start
 
-def _graph(documents: DataFrame) -> DataFrame:
-    """``pattern``, ``value`` and whether it is ``known`` by its form, for all names
-    and for the patterns of words that are worth a search.
 
-    Those are taken from around known values.  At least half of their values in
-    the same documents must be known, which leaves out everyday words; then their
-    values in all documents count.  A value's ``weight`` is 1 after a name, and its
-    occurrences otherwise: everyday words are followed by few different words."""
-    columns = "pattern string, value string, known double, times long"
+def _identity(text: str, start: int, end: int) -> str:
+    """A value, or the ends and the length of a long one: many can overlap."""
+    return text[start:end] if end - start <= 200 else f"{text[start:start + 90]} {end - start} {text[end - 90:end]}"
+
+
+_PAIRS = "pattern string, value string, known double, times long"
+
 
-    def rows_of(text: str, found: list[tuple[str, int, int]], known: list[tuple[int, int, int]]) -> list[tuple]:
-        return [(pattern, text[start:end], float(_is_known(start, end, known))) for pattern, start, end in found]
+def _counted(rows: Counter) -> pd.DataFrame:
+    return pd.DataFrame([(*row, times) for row, times in rows.items()], columns=["pattern", "value", "known", "times"])
 
+
+def _distinct(pairs: DataFrame) -> DataFrame:
+    """One row per pattern and value.  A value's ``weight`` is 1 after a name, and
+    its occurrences beside words."""
+    return pairs.groupBy("pattern", F.xxhash64("value").alias("value")).agg(
+        F.max("known").alias("known"),
+        F.when(F.col("pattern").contains(" "), F.sum("times")).otherwise(1).alias("weight"))
+
+
+def _graph(documents: DataFrame) -> DataFrame:
+    """``pattern``, ``value``, whether it is ``known`` by its form, and ``weight``:
+    all values of names, and the known ones beside words."""
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = Counter()
             for text in batch["text"].dropna():
                 known = all_spans(text)
-                rows.update(rows_of(text, list(named_values(text)), known))
-                if known:
-                    worded = rows_of(text, list(worded_values(text, _beside(text, known))), known)
-                    own = {row[0] for row in worded if row[2]}
-                    rows.update(row for row in worded if row[0] in own)
-            yield pd.DataFrame([(*row, times) for row, times in rows.items()],
-                               columns=["pattern", "value", "known", "times"])
-
-    def distinct(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("pattern", F.xxhash64("value").alias("value")).agg(
-            F.max("known").alias("known"),
-            F.when(F.col("pattern").contains(" "), F.sum("times")).otherwise(1).alias("weight"))
+                cover = _Cover(known)
+                rows.update((pattern, _identity(text, start, end), float(cover.holds(start, end)))
+                            for pattern, start, end in named_values(text))
+                rows.update((pattern, _identity(text, start, end), 1.0)
+                            for pattern, start, end in worded_values(text, places=[span[0] for span in known])
+                            if cover.holds(start, end))
+            yield _counted(rows)
+
+    return stored(_distinct(documents.select("text").mapInPandas(seeds, _PAIRS)), "pairs")
 
-    texts = documents.select("text")
-    pairs = stored(distinct(texts.mapInPandas(seeds, columns)), "pairs")
+
+def _revealed(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Values of no known form that ``patterns`` announce, with all words around them.
+
+    What stands before a value and what stands after it vouch for each other:
+    words count the value as ``known`` if a pattern on its other side announces it.
+    Longer patterns can't vouch for the everyday words they hold."""
+    rows, shared = _searched(documents.select("text"), patterns)
+
+    def reveal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = Counter()
+            for text, places in zip(batch["text"], batch["places"]):
+                if found := _places_of(text, places, shared):
+                    cover = _Cover(all_spans(text))
+                    sides = {place for place in found if not cover.holds(*place[:2])}
+                    new = {place[:2] for place in sides}
+                    rows.update((pattern, _identity(text, start, end),
+                                 float((start, end, int(not pattern.startswith("_ "))) in sides))
+                                for pattern, start, end in worded_values(text, places=[start for start, _ in new])
+                                if (start, end) in new)
+            yield _counted(rows)
+
+    return rows.select("row.text", "places").mapInPandas(reveal, _PAIRS)
+
+
+def _occurrences(documents: DataFrame, contexts: DataFrame) -> DataFrame:
+    """How often each of ``contexts``, one to three words, occurs: ``context``, ``total``."""
+    wanted = None
+    if contexts.count() <= BROADCAST_ROWS:
+        wanted = documents.sparkSession.sparkContext.broadcast(
+            frozenset(tuple(row["context"].split(" ")) for row in contexts.collect()))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            totals = Counter()
+            for text in batch["text"].dropna():
+                words = _words(text)
+                for n in range(1, REACH + 1):
+                    runs = zip(*(words[i:] for i in range(n)))
+                    totals.update(filter(wanted.value.__contains__, runs) if wanted else runs)
+            yield pd.DataFrame([(" ".join(run), total) for run, total in totals.items()], columns=["context", "total"])
+
+    totals = documents.select("text").mapInPandas(count, "context string, total long")
+    if not wanted:
+        totals = totals.join(contexts, "context", "left_semi")
+    return totals.groupBy("context").agg(F.sum("total").alias("total"))
+
+
+def _weighed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` of names, and of words beside enough known values.  These get one more
+    row without a value, which weighs as much as all their other occurrences."""
     worded = F.col("pattern").contains(" ")
-    likely = (pairs.where(worded).groupBy("pattern").agg(
-        F.sum("known").alias("n"), (F.sum(F.col("known") * F.col("weight")) / F.sum("weight")).alias("share"))
-        .where((F.col("n") >= SUPPORT) & (F.col("share") >= 0.5)))
-    likely = stored(likely.select("pattern"), "likely")
+    context = F.regexp_replace("pattern", "^_ | _$", "").alias("context")
+    likely = stored(pairs.where(worded).groupBy("pattern").agg(
+        F.sum("known").alias("n"), F.sum("weight").alias("seen")).where(F.col("n") >= SUPPORT)
+        .select("pattern", "seen", context), "likely")
     if likely.isEmpty():
         return pairs.where(~worded)
-    return stored(pairs.where(~worded).union(distinct(_matches(documents, likely).withColumn("times", F.lit(1)))), "graph")
+    totals = stored(_occurrences(documents, likely.select("context").distinct()), "totals")
+    # Words with too many other occurrences are left out: they can't be trusted.
+    others = stored(likely.join(totals, "context").where(F.col("seen") >= CONFIDENCE * F.col("total")).select(
+        "pattern", F.lit(None).cast("long").alias("value"), F.lit(0.0).alias("known"),
+        F.greatest(F.col("total") - F.col("seen"), F.lit(0)).alias("weight")), "others")
+    return stored(pairs.where(~worded).union(
+        pairs.where(worded).join(small_side(others.select("pattern")), "pattern", "left_semi")
+        .select(*pairs.columns)).union(others), "graph")
 
 
 def _shared(spark: SparkSession, patterns: DataFrame) -> Broadcast | None:
@@ -206,35 +322,25 @@ def _shared(spark: SparkSession, patterns: DataFrame) -> Broadcast | None:
 
 
 def _matches(documents: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Every value of ``patterns``: ``text_key``, ``pattern``, ``start``, ``end``,
-    ``value`` and whether it is ``known`` by its form."""
-    shared = _shared(documents.sparkSession, patterns)
-
+    """Every value of ``patterns``, however many these are: ``text_key``, ``start``,
+    ``end`` and ``after``, 1 if the pattern stands after the value."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted, near = shared.value if shared else (None, None)
         for batch in batches:
-            rows = []
-            for key, text in zip(batch["text_key"], batch["text"]):
-                found = [match for match in chain(named_values(text), worded_values(text, near))
-                         if wanted is None or match[0] in wanted]
-                known = all_spans(text) if found else []
-                rows += [(key, *match, text[match[1]:match[2]], float(_is_known(*match[1:], known)))
-                         for match in found]
-            yield pd.DataFrame(rows, columns=["text_key", "pattern", "start", "end", "value", "known"])
-
-    found = (documents.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
-             .mapInPandas(find, "text_key long, pattern string, start long, end long, value string, known double"))
-    return found if shared else found.join(patterns.select("pattern"), "pattern", "left_semi")
+            yield pd.DataFrame([(key, *match) for key, text in zip(batch["text_key"], batch["text"]) for match in chain(
+                named_values(text), worded_values(text, places=[chunk.start() for chunk in _CHUNK.finditer(text)]))],
+                columns=["text_key", "pattern", "start", "end"])
 
+    return (documents.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
+            .mapInPandas(find, "text_key long, pattern string, start long, end long")
+            .join(patterns.select("pattern"), "pattern", "left_semi")
+            .select("text_key", "start", "end", F.col("pattern").startswith("_ ").cast("long").alias("after")))
 
-def learned_patterns(documents: DataFrame) -> DataFrame:
-    """Patterns that announce personal data, learned from all of ``documents``.
 
-    Patterns and their values form a graph.  A pattern scores the mean of its
-    values, and a value that is not known by its form the best of its patterns,
-    as far as that is confident.  Patterns of words are scored by the known values
-    alone: they overlap, so a rare one would vouch for the everyday words in it."""
-    graph, trusted, last = _graph(documents), None, None
+def _spread(graph: DataFrame) -> DataFrame:
+    """The patterns of ``graph`` to ``trust``.  A name scores the mean of its values,
+    and a value that is not known by its form the best of its trusted patterns.
+    Words are scored by known values alone."""
+    trusted, last = None, None
     while True:
         scored = graph.withColumn("score", F.col("known"))
         if trusted is not None:
@@ -244,8 +350,9 @@ def learned_patterns(documents: DataFrame) -> DataFrame:
                 "score", F.when(F.col("pattern").contains(" "), F.col("known"))
                 .otherwise(F.greatest("known", F.coalesce("shared", F.lit(0.0)))))
         # Trust only rises, and in steps of a hundredth, so this comes to an end.
+        share = F.sum(F.col("score") * F.col("weight")) / F.sum("weight")
         trusted = stored(scored.groupBy("pattern").agg(
-            (F.floor(100 * F.sum(F.col("score") * F.col("weight")) / F.sum("weight") + 1e-9) / 100).alias("trust"), F.count("*").alias("values"))
+            (F.floor(100 * share + 1e-9) / 100).alias("trust"), F.count("value").alias("values"))
             .where((F.col("trust") >= CONFIDENCE) & (F.col("values") >= SUPPORT)).drop("values"), "trusted")
         now = trusted.agg(F.count("*"), F.sum(F.round(100 * F.col("trust")).cast("long"))).first()
         if now == last or not now[0]:
@@ -253,26 +360,47 @@ def learned_patterns(documents: DataFrame) -> DataFrame:
         last = now
 
 
-def _searched(documents: DataFrame) -> tuple[DataFrame, Broadcast | None]:
-    """``documents``, each as a ``row`` with the ``places`` of its patterns' values,
-    or without places and with the patterns to search for."""
-    patterns = learned_patterns(documents)
+def learned_patterns(documents: DataFrame) -> DataFrame:
+    """Patterns that announce personal data, learned from all of ``documents``.
+
+    Each turn scores all patterns, then takes the values that trusted ones announce
+    as known beside the words on their other side, until no more are trusted."""
+    seeds = _graph(documents)
+    pairs, before = seeds, 0
+    while True:
+        trusted = _spread(_weighed(documents, pairs))
+        if (now := trusted.count()) <= before:
+            return trusted
+        before = now
+        pairs = stored(seeds.union(_distinct(_revealed(documents, trusted))).groupBy("pattern", "value").agg(
+            F.max("known").alias("known"),
+            F.when(F.col("pattern").contains(" "), F.sum("weight")).otherwise(1).alias("weight")), "pairs")
+
+
+def _searched(documents: DataFrame, patterns: DataFrame) -> tuple[DataFrame, Broadcast | None]:
+    """``documents``, each as a ``row`` with the ``places`` of the values of
+    ``patterns``, or without places and with the patterns to search for."""
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
     if shared := _shared(documents.sparkSession, patterns):
         return rows.select("row", F.lit(None).cast("array<array<long>>").alias("places")), shared
     places = _matches(documents, patterns).groupBy("text_key").agg(
-        F.collect_set(F.array("start", "end")).alias("places"))
+        F.collect_set(F.array("start", "end", "after")).alias("places"))
     return rows.join(places, "text_key", "left").select("row", "places"), None
 
 
-def _spans_of(text: str | None, places: Iterable | None, shared: Broadcast | None) -> list[tuple[int, int, int]]:
-    """:func:`all_spans` of a row of :func:`_searched`."""
-    text = text or ""
+def _places_of(text: str | None, places: Iterable | None, shared: Broadcast | None) -> list[tuple[int, int, int]]:
+    """Start and end of the patterns' values in a row of :func:`_searched`, in order,
+    and 1 if the pattern stands after the value."""
     if shared:
         patterns, near = shared.value
-        places = [match[1:] for match in chain(named_values(text), worded_values(text, near))
-                  if match[0] in patterns] if patterns else []
-    return all_spans(text, () if places is None else sorted((int(start), int(end)) for start, end in places))
+        return sorted({(start, end, int(pattern.startswith("_ "))) for pattern, start, end in chain(
+            named_values(text), worded_values(text, near)) if pattern in patterns}) if text and patterns else []
+    return [] if places is None else sorted(tuple(map(int, place)) for place in places)
+
+
+def _spans_of(text: str | None, places: Iterable | None, shared: Broadcast | None) -> list[tuple[int, int, int]]:
+    """:func:`all_spans` of a row of :func:`_searched`."""
+    return all_spans(text or "", [place[:2] for place in _places_of(text, places, shared)])
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:
@@ -287,7 +415,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     ``spans``, all of them, as ``kind:start:end`` in characters, joined by commas
     in order.  A null text is empty and has none.  Repeated rows give equal rows.
     """
-    rows, shared = _searched(documents.select("doc_id", "text"))
+    rows, shared = _searched(documents.select("doc_id", "text"), learned_patterns(documents))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -310,7 +438,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
 def masked(documents: DataFrame) -> DataFrame:
     """``documents`` with every span of personal data in ``text`` replaced by its
     kind, as in ``[email]``.  Other columns stay; a null text stays null."""
-    rows, shared = _searched(documents)
+    rows, shared = _searched(documents, learned_patterns(documents))
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, places: pd.Series) -> pd.Series:
