@@ -252,6 +252,17 @@ def test_distinct_and_mode(spark):
     assert (r.sessions, r.distinct_device, r.mode_device) == (4, 2, "a")
 
 
+def test_exact_quantiles_are_narrowed_down_from_rough_proposals(spark):
+    # Half of the values are equal; an accuracy of 3 proposes values far from the ranks.
+    values = [float(i * i % 7919) for i in range(5000)] + [12.5] * 5000 + [float("inf"), -1e300]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double").repartition(7)
+    qs = [0.0, 0.01, 0.33, 0.5, 0.77, 0.95, 0.9999]
+    want = [float(np.quantile(values, q)) for q in qs]
+    assert exact_quantiles(df, "v", qs, accuracy=3) == want
+    assert exact_quantiles(df, "v", qs) == want
+    assert exact_quantiles(df.where("v > 1e9 and v < 2e9"), "v", qs) == [None] * len(qs)
+
+
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     # Many ties and a spike of zeros, as in real deposit totals.

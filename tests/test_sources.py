@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import types as T
 
 from valuecast.sources.cohorts import read_cohort_csv, write_cohort_csv
-from valuecast.sources.json_feeds import ingest_catalog, read_json_table
+from valuecast.sources.json_feeds import case_sensitive, ingest_catalog, read_json_table
 from valuecast.sources.snapshots import (committed_values, read_snapshots,
                                          write_run, write_snapshots)
 
@@ -106,3 +106,19 @@ def test_sql_snapshot_round_trip(spark):
     assert path.endswith("/2024-05-06_07-08-09")
     assert sorted((r.client_id, r.s) for r in df.collect()) == [(1, 5.0),
                                                                (2, None)]
+
+
+def test_keys_that_differ_in_case_stay_apart(spark, tmp_path):
+    source = tmp_path / "in" / "players"
+    source.mkdir(parents=True)
+    (source / "a.json").write_text('{"Id": 1, "id": 2}\n{"id": 3}\n')  # made up for the test
+    out = f"{tmp_path}/out"
+    assert [(r.records, r.skipped) for r in ingest_catalog(spark, f"{tmp_path}/in", out).collect()] == [(2, False)]
+    with case_sensitive(spark):
+        rows = spark.read.parquet(f"{out}/players").select("Id", "id").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[1]) == [(1, 2), (None, 3)]
+
+
+def test_a_root_without_folders_gives_an_empty_report(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    assert ingest_catalog(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect() == []

@@ -2,28 +2,25 @@
 
 An exact quantile with linear interpolation needs the values at two ranks.
 Spark's ``percentile`` aggregate gathers every distinct value into one task;
-here each rank is first bracketed with ``percentile_approx`` (whose rank error
-is bounded by ``1 / accuracy``), then only the values inside the bracket are
-counted and ranked.  The bracket holds a small, bounded share of the rows, so
-no task or driver ever sees the whole column.  Only the final scalars reach
-the driver.
+here ``percentile_approx`` proposes values near each rank, counting the rows
+below them narrows the range that holds it, and the range is searched again
+until a proposed value is the one at the rank.  Only such values and their
+counts reach the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ACCURACY = 100_000
 
 
-def _rank_bracket(q: float, n: int, slack: float) -> tuple[float, float]:
-    return max(q - slack, 0.0), min(q + slack, 1.0)
-
-
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
                     accuracy: int = _ACCURACY) -> list[float | None]:
     """Quantiles of the non-null values of ``col``, interpolated linearly at
@@ -32,75 +29,64 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
     values = df.select(F.col(col).cast("double").alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v")).persist()
     try:
-        return _exact_quantiles(values, [float(q) for q in qs], accuracy)
+        n = values.count()
+        if not n:
+            return [None for _ in qs]
+        positions = [q * (n - 1) for q in qs]
+        at = _values_at(values, n, {edge(p) for p in positions for edge in (math.floor, math.ceil)}, accuracy)
+        return [_lerp(at[math.floor(p)], at[math.ceil(p)], p - math.floor(p)) for p in positions]
     finally:
         values.unpersist()
 
 
-def _exact_quantiles(values: DataFrame, qs: list[float], accuracy: int
-                     ) -> list[float | None]:
-    slack = 4.0 / accuracy
-    brackets = [_rank_bracket(q, 0, slack) for q in qs]
-    probes = sorted({p for b in brackets for p in b})
-    stats = values.agg(
-        F.count("*").alias("n"),
-        F.min("v").alias("lo"), F.max("v").alias("hi"),
-        F.percentile_approx("v", probes, accuracy).alias("approx"),
-    ).first()
-    n = stats["n"]
-    if not n:
-        return [None for _ in qs]
-    approx = dict(zip(probes, stats["approx"]))
-    lows = [approx[b[0]] for b in brackets]
-    highs = [approx[b[1]] for b in brackets]
-
-    # Ranks (0-based) needed per quantile.
-    ranks = []
-    for q in qs:
-        pos = q * (n - 1)
-        ranks.append((math.floor(pos), math.ceil(pos), pos - math.floor(pos)))
-
-    # Check that each bracket holds its ranks; widen to the full range if not.
-    checks = values.agg(*(
-        [F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}")
-         for i, lo in enumerate(lows)]
-        + [F.count_if(F.col("v") <= F.lit(hi)).alias(f"u{i}")
-           for i, hi in enumerate(highs)])).first()
-    below = {f"b{i}": checks[f"b{i}"] for i in range(len(qs))}
-    for i, (r_lo, r_hi, _) in enumerate(ranks):
-        if not (checks[f"b{i}"] <= r_lo and checks[f"u{i}"] > r_hi):
-            lows[i], highs[i] = stats["lo"], stats["hi"]
-            below[f"b{i}"] = 0
-
-    # Distinct values inside the brackets with their counts, ranked per q.
-    spark = values.sparkSession
-    bounds = spark.createDataFrame(
-        [(i, float(lows[i]), float(highs[i]), int(below[f"b{i}"]))
-         for i in range(len(qs))],
-        "qi int, lo double, hi double, below long")
-    sliced = (values.join(F.broadcast(bounds),
-                          (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-              .groupBy("qi", "v").agg(F.count("*").alias("c"),
-                                       F.first("below").alias("below")))
-    w = Window.partitionBy("qi").orderBy("v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = sliced.withColumn("upto", F.col("below") + F.sum("c").over(w))
-    wanted = spark.createDataFrame(
-        [(i, r_lo, r_hi) for i, (r_lo, r_hi, _) in enumerate(ranks)],
-        "qi int, r_lo long, r_hi long")
-    picked = (ranked.join(F.broadcast(wanted), "qi")
-              .groupBy("qi")
-              .agg(F.min(F.when(F.col("upto") > F.col("r_lo"), F.col("v")))
-                   .alias("at_lo"),
-                   F.min(F.when(F.col("upto") > F.col("r_hi"), F.col("v")))
-                   .alias("at_hi"))
-              .collect())
-    found = {row["qi"]: (row["at_lo"], row["at_hi"]) for row in picked}
-    out: list[float | None] = []
-    for i, (_, _, frac) in enumerate(ranks):
-        at_lo, at_hi = found[i]
-        out.append(_lerp(at_lo, at_hi, frac))
-    return out
+def _between(low: float | None, high: float | None) -> Column:
+    inside = F.lit(True)
+    if low is not None:
+        inside &= F.col("v") > low
+    if high is not None:
+        inside &= F.col("v") < high
+    return inside
+
+
+def _counts(values: DataFrame, cuts: list[float]) -> list[tuple[float, int, int]]:
+    """Each cut with the number of values below it and the number up to it."""
+    at = F.array(*map(F.lit, cuts))
+    place = 2 * F.size(F.filter(at, lambda cut: cut < F.col("v"))) + F.array_contains(at, F.col("v")).cast("int")
+    rows = dict(values.groupBy(place.alias("place")).count().collect())
+    upto = list(accumulate(rows.get(i, 0) for i in range(2 * len(cuts))))
+    return [(cut, upto[2 * i], upto[2 * i + 1]) for i, cut in enumerate(cuts)]
+
+
+def _values_at(values: DataFrame, n: int, ranks: Iterable[int], accuracy: int) -> dict[int, float]:
+    """The values at ``ranks`` (from 0) of the ``n`` ascending ``values``.
+
+    Every turn leaves a smaller range, as its proposed values lie within.  With
+    the default accuracy three turns are enough for a trillion rows."""
+    found: dict[int, float] = {}
+    # Ranks by the open range that holds them, its rows before and within.
+    ranges = {(None, None, 0, n): sorted(ranks)}
+    while ranges:
+        proposals = values.agg(*(
+            F.percentile_approx(F.when(_between(low, high), F.col("v")), sorted({
+                min(max((rank - before + 1) / within + shift / accuracy, 0.0), 1.0)
+                for rank in held for shift in (-2, 0, 2)}), accuracy)
+            for (low, high, before, within), held in ranges.items())).first()
+        counts = _counts(values, sorted({cut for proposed in proposals for cut in proposed}))
+        narrowed = defaultdict(list)
+        for (low, high, before, within), held in ranges.items():
+            for rank in held:
+                start, end, first, after = low, high, before, before + within
+                for cut, below, upto in counts:
+                    if below <= rank < upto:
+                        found[rank] = cut
+                    elif upto <= rank and upto > first:
+                        start, first = cut, upto
+                    elif below > rank and below < after:
+                        end, after = cut, below
+                if rank not in found:
+                    narrowed[start, end, first, after - first].append(rank)
+        ranges = narrowed
+    return found
 
 
 def _lerp(a: float, b: float, t: float) -> float:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from valuecast.functions import exact_sum
 from valuecast.streaming.upsert import upsert
 
 ENTITY = "client_id"
@@ -21,9 +22,9 @@ def lifetime_totals(rows: DataFrame) -> DataFrame:
     """Running lifetime deposit and withdrawal totals per player."""
     return rows.groupBy(ENTITY).agg(
         F.count("*").alias("rows"),
-        F.coalesce(F.sum("deposit_amount_eur"), F.lit(0.0)).alias("deposit_total"),
+        F.coalesce(exact_sum("deposit_amount_eur").cast("double"), F.lit(0.0)).alias("deposit_total"),
         F.count("deposit_amount_eur").alias("deposit_count"),
-        F.coalesce(F.sum("withdrawal_amount_eur"), F.lit(0.0))
+        F.coalesce(exact_sum("withdrawal_amount_eur").cast("double"), F.lit(0.0))
         .alias("withdrawal_total"),
         F.count("withdrawal_amount_eur").alias("withdrawal_count"))
 
@@ -33,8 +34,8 @@ def casino_hourly_totals(rows: DataFrame) -> DataFrame:
     rows update their own hour; nothing is dropped for lateness."""
     return rows.groupBy(ENTITY, HOUR).agg(
         F.count("*").alias("rows"),
-        F.coalesce(F.sum("stake"), F.lit(0.0)).alias("stake_sum"),
-        F.coalesce(F.sum("winnings"), F.lit(0.0)).alias("winnings_sum"),
+        F.coalesce(exact_sum("stake").cast("double"), F.lit(0.0)).alias("stake_sum"),
+        F.coalesce(exact_sum("winnings").cast("double"), F.lit(0.0)).alias("winnings_sum"),
         F.coalesce(F.sum("spin_count"), F.lit(0)).cast("bigint")
         .alias("spins_sum"),
         F.count_if(F.col("is_bonus")).alias("bonus_rows"))
