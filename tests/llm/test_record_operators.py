@@ -46,3 +46,16 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found["z"].problems == [] and json.loads(found["x"].json)["result"] == "3"
     assert found["z"].json == '{"arguments":{"a":{"c":[1,2],"d":1},"b":2},"id":"z","name":"add"}'
     assert link_tool_calls(messages.limit(0), {}).count() == 0
+
+
+def test_calls_that_cannot_be_linked_stay_apart(spark):
+    # Made up for the test: equal identifiers without a conversation, and none at all.
+    rows = [(None, 2, "call", "x", "add", "{}"), (None, 2, "call", "x", "add", "{}"), (None, 3, "result", "x", None, "5"),
+            ("c", 2, "call", None, "add", "{}"), ("c", None, "call", "turn 2", "add", "{}"), ("c", 4, "note", None, None, None)]
+    messages = spark.createDataFrame([(*row[:4], None, *row[4:]) for row in rows],
+                                     "conv_id string, turn long, role string, call_id string, parent_id string, "
+                                     "name string, content string")
+    found = sorted((row.conv_id or "", row.call_id or "", row.turn, row.step, *row.problems)
+                   for row in link_tool_calls(messages, {"add": {}}).collect())
+    assert found == [("", "x", 2, None, "no conversation"), ("", "x", 2, None, "no conversation"),
+                     ("", "x", 3, None, "no conversation"), ("c", "", 2, None, "no identifier"), ("c", "turn 2", -1, 0)]

@@ -11,7 +11,7 @@ from valuecast.llm import personal_data
 from valuecast.llm.decontamination import contaminated_documents, without_leaks
 from valuecast.llm.lm_scoring import Lattice, piece_scores, score_texts
 from valuecast.llm.mixing import mix_sources
-from valuecast.llm.personal_data import formed_spans, masked, personal_spans
+from valuecast.llm.personal_data import all_spans, formed_spans, masked, named_values, personal_spans
 from valuecast.llm.quality_classifier import quality_scores
 from valuecast.llm.quality_rules import quality_verdicts
 
@@ -99,6 +99,23 @@ def test_items_are_found_inside_long_documents(spark, odd_documents):
     assert without_leaks(odd_documents, items.limit(0)).count() == odd_documents.count()
 
 
+def test_items_without_an_id_are_leaks_too(spark):
+    docs = spark.createDataFrame([(1, "alpha beta"), (2, "gamma"), (3, "delta")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "alpha"), (5, "gamma"), (5, "gamma"), (6, "Gamma")], "item_id long, text string")
+    assert [row.doc_id for row in without_leaks(docs, items).collect()] == [3]
+    assert sorted((row.doc_id, row.item_id) for row in contaminated_documents(docs, items).collect()) == [(2, 5), (2, 6)]
+
+
+def test_long_values_and_names_are_found_whole():
+    # Made-up credentials: lengths that no fixed limit should cut.
+    secret, key, name = "x9" * 4500, "a1" * 100, "field" * 20
+    assert list(named_values(f"password: {secret} ok")) == [("password:", 10, 9010)]
+    assert list(named_values(f'"{name}" = "{key}"')) == [(f"{name}:", len(name) + 6, len(name) + 206)]
+    assert all_spans(f"see {key}.") == [(4, 4, 204)]
+    many = " ".join(f"user{i}@mail.example key: {i}" for i in range(30_000))
+    assert len(all_spans(many)) == 30_000
+
+
 def test_mix_reaches_its_targets(spark, odd_documents):
     rows = [(i, "w " * (i % 40 + 1), "abc"[i % 3]) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -40,8 +40,8 @@ def _windows(words: Column, width: Column, of: str) -> Column:
 def _sketched(benchmark: DataFrame, percent: int) -> DataFrame:
     """Items with their shingles and, by partition of size, their sketch."""
     width = F.least(F.size("words"), F.lit(WIDTH))
-    items = (benchmark.select("item_id", plain_words(F.col("text")).alias("words"))
-             .where((F.size("words") > 0) & F.col("item_id").isNotNull())
+    items = (benchmark.select(F.xxhash64("text").alias("item_key"), plain_words(F.col("text")).alias("words"))
+             .where(F.size("words") > 0).dropDuplicates(["item_key"])
              .withColumn("width", width)
              .withColumn("hashes", F.sort_array(F.array_distinct(
                  _windows(F.col("words"), F.col("width"), "hash"))))
@@ -55,23 +55,23 @@ def _sketched(benchmark: DataFrame, percent: int) -> DataFrame:
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, percent: int) -> DataFrame:
-    """``doc_id``, ``text_key``, ``item_id`` and the numbers of shingles."""
+    """``doc_id``, ``text_key``, ``item_key`` and the numbers of shingles."""
     items = stored(_sketched(benchmark, percent), "items")
     docs = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     widths = [row["width"] for row in items.select("width").distinct().collect()]
-    sketches = small_side(items.select("item_id", F.explode("sketch").alias("hash")))
+    sketches = small_side(items.select("item_key", F.explode("sketch").alias("hash")))
     hashes = F.concat(F.array().cast("array<long>"),
                       *(_windows(F.col("words"), F.lit(width), "hash") for width in widths))
     found = (docs.select("text_key", plain_words(F.col("text")).alias("words"))
              .select("text_key", F.explode(hashes).alias("hash"))
-             .join(sketches, "hash").select("text_key", "item_id").distinct())
+             .join(sketches, "hash").select("text_key", "item_key").distinct())
     found = small_side(stored(found, "candidates"))
     shared = F.size(F.array_intersect(
         "shingles", _windows(F.col("words"), F.col("width"), "text")))
     return (docs.join(found, "text_key")
-            .select("doc_id", "text_key", "item_id", plain_words(F.col("text")).alias("words"))
-            .join(items.select("item_id", "width", "shingles"), "item_id")
-            .select("doc_id", "text_key", "item_id", shared.cast("long").alias("shared"),
+            .select("doc_id", "text_key", "item_key", plain_words(F.col("text")).alias("words"))
+            .join(items.select("item_key", "width", "shingles"), "item_key")
+            .select("doc_id", "text_key", "item_key", shared.cast("long").alias("shared"),
                     F.size("shingles").alias("all"))
             .where(100 * F.col("shared") >= percent * F.col("all")))
 
@@ -84,16 +84,19 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame,
     Returns ``doc_id``, ``item_id``, ``shared`` (shingles found) and
     ``containment`` (their share), once for every row of ``documents``.  An item
     with fewer words is one shingle.  Null or blank texts match nothing, and
-    items without a word or an ``item_id`` are not searched for.
+    items without a word are not searched for.  Pairs name items by ``item_id``, so
+    those without one are left out.  Repeated items give one pair.
     """
-    return (_matches(documents, benchmark, percent)
+    ids = benchmark.where("item_id is not null").select("item_id", F.xxhash64("text").alias("item_key")).distinct()
+    return (_matches(documents, benchmark, percent).join(small_side(stored(ids, "ids")), "item_key")
             .select("doc_id", "item_id", "shared",
                     (F.col("shared") / F.col("all")).alias("containment")))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame,
                   percent: int = PERCENT) -> DataFrame:
-    """The rows of ``documents`` that contain no benchmark item, unchanged."""
+    """The rows of ``documents`` that contain no benchmark item, with or without an
+    ``item_id``, unchanged."""
     leaks = stored(_matches(documents, benchmark, percent).select("text_key").distinct(), "leaks")
     return (documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
             .join(small_side(leaks), "text_key", "left_anti").select("row.*"))

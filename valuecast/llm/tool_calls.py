@@ -82,15 +82,17 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Schema]) -> DataF
     the schema) and ``json``: the call with its result, keys sorted at all
     levels, without white space.  Of several calls, or results, with the same
     identifier in a conversation the first turn counts.  Results without a call
-    are returned too, with a null ``step`` and the problem ``no call``.  Messages
-    without an identifier can't be linked; each such turn stands for itself.
+    are returned too, with a null ``step`` and the problem ``no call``.  Calls and
+    results without a ``conv_id`` or ``call_id`` can't be linked: each one is a row of
+    its own, with a null ``step`` and the problem ``no conversation`` or ``no
+    identifier``.  A null ``turn`` becomes -1, before all others.
     """
     key = ["conv_id", "call_id"]
-    conv = F.coalesce(F.col("conv_id").cast("string"), F.lit(""))
-    known = messages.select(
-        conv.alias("conv_id"), F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), "role",
-        F.coalesce("call_id", F.concat(F.lit("turn "), F.col("turn").cast("string")), F.lit(""))
-        .alias("call_id"), "parent_id", "name", "content")
+    rows = messages.where("role in ('call', 'result')").select(
+        F.col("conv_id").cast("string").alias("conv_id"), F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"),
+        "role", F.col("call_id").cast("string").alias("call_id"), "parent_id", "name", "content")
+    linkable = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    known = rows.where(linkable)
     first = F.min(F.struct("turn", "name", "content", "parent_id")).alias("first")
     calls = stored(known.where("role = 'call'").groupBy(key).agg(first)
                    .select(*key, "first.*"), "calls")
@@ -105,7 +107,14 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Schema]) -> DataF
                .select(*key, F.col("result_turn").alias("turn"), F.lit(None).cast("long").alias("step"),
                        F.array(F.lit("no call")).alias("problems"), F.lit(None).cast("string").alias("name"),
                        F.try_parse_json(F.lit(None).cast("string")).alias("arguments"), "result"))
+    is_call = F.col("role") == "call"
+    alone = rows.where(~linkable).withColumn("arguments", F.try_parse_json(F.when(is_call, F.col("content"))))
+    unlinked = F.array_compact(F.array(F.when(F.col("conv_id").isNull(), "no conversation"),
+                                       F.when(F.col("call_id").isNull(), "no identifier")))
+    alone = (alone.withColumn("problems", F.when(is_call, F.concat(unlinked, _problems(
+        schemas, F.col("name"), F.col("content"), F.col("arguments")))).otherwise(unlinked))
+        .withColumn("step", F.lit(None).cast("long")).withColumn("result", F.when(~is_call, F.col("content"))))
     columns = [*key, "turn", "step", "problems", "name", "arguments", "result"]
     record = F.to_json(F.struct("arguments", F.col("call_id").alias("id"), "name", "result"))
-    return (linked.select(columns).union(orphans.select(columns))
+    return (linked.select(columns).union(orphans.select(columns)).union(alone.select(columns))
             .select(*key, "turn", "step", "problems", record.alias("json")))

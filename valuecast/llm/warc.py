@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuecast.llm.storage import small_side, stored
 from valuecast.session import work_dir
 
 #: Records in one archive file, which a task reads whole.
@@ -43,6 +44,8 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     first = (rows.where(F.octet_length("html") >= least_bytes).groupBy("digest")
              .agg(F.min("page_id").alias("original"), F.count("*").alias("times"))
              .where("times > 1").drop("times"))
+    # Unless there are very many repeated payloads, pages stay where they are.
+    first = small_side(stored(first, "repeated"))
     repeats = F.when(F.col("page_id") != F.col("original"), F.col("original"))
     return rows.join(first, "digest", "left").withColumn("original", repeats)
 
