@@ -3,6 +3,8 @@
 import json
 import tempfile
 
+import pytest
+
 from valuecast.llm.tool_calls import link_tool_calls
 from valuecast.llm.url_filters import filter_urls
 from valuecast.llm.warc import read_archives, write_archives
@@ -31,6 +33,31 @@ def test_archives_round_trip(spark):
                      2: ("response", None, ""), 5: ("revisit", 2, None), 9: ("response", None, "x")}
 
 
+def test_archives_are_read_in_parts(spark):
+    # Made-up pages that end, or look, like the start of a record.
+    ends = ["\r\n", "\r\n\r\n", "\r\n\r\nWARC/1.1\r\n", "WARC-Warcinfo-ID: <urn:uuid:1>\r\n", "WARC-", "é"]
+    pages = {i: f"{i} " * (i * 7 % 90) + ends[i % len(ends)] for i in range(300)} | {300: "long " * 400_000}
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archives"
+    rows = spark.createDataFrame([(i, "u", html) for i, html in pages.items()], "page_id long, url string, html string")
+    write_archives(rows.coalesce(1), path, "2024-01-01T00:00:00Z")
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    try:
+        for size in ("9973", "65536"):
+            spark.conf.set(setting, size)
+            found = read_archives(spark, path)
+            assert found.rdd.getNumPartitions() > 1
+            originals = {row.page_id: row.payload for row in found.collect() if row.record_type == "response"}
+            assert originals == {i: html for i, html in pages.items() if i in originals}
+            assert len(set(pages.values())) == len(originals) and found.count() == len(pages)
+    finally:
+        spark.conf.set(setting, usual)
+    damaged = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/damaged"
+    spark.read.text(path, lineSep="\n").selectExpr("replace(value, '7 7 7', '7 8 7')").write.text(damaged)
+    with pytest.raises(Exception, match="match its digest"):
+        read_archives(spark, damaged).select("payload_bytes").collect()
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     rows = [("c", 5, "call", "z", "y", "add", '{"b": 2, "a": {"d": 1, "c": [1, 2]}}'),
             ("c", 1, "call", "x", None, "add", '{"b": "two"}'), ("c", 2, "result", "x", None, None, "3"),

@@ -1,29 +1,29 @@
 """WARC archives in which repeated payloads are stored once.
 
-Only short headers are shuffled to find repeats.  The record with the smallest
-page id of each payload is written in full as a response; the others become
-revisit records that refer to it.
+Short headers are shuffled to find repeats.  The record with the smallest page
+id of each payload is written in full as a response; the others become revisit
+records that refer to it.
+
+All records of a run name it in their first field.  As the name is new and
+random, no payload holds it, so archives can be cut there: tasks read a file of
+any size in parts, one record at a time.
 """
 
 from __future__ import annotations
 
-import base64
-import hashlib
-import re
-from collections.abc import Iterator
+import uuid
 from string import ascii_uppercase
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuecast.llm.storage import small_side, stored
 from valuecast.session import work_dir
 
-#: Records in one archive file, which a task reads whole.
-FILE_RECORDS = 1000
-_HEAD = re.compile(rb"WARC/1\.1\r\n(.*?)\r\n\r\n", re.DOTALL)
 _PAGE = "urn:page:"
+_VERSION = "WARC/1.1\r\n"
+_RUN = "WARC-Warcinfo-ID: "
+_END = "\r\n\r\n"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -50,7 +50,7 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return rows.join(first, "digest", "left").withColumn("original", repeats)
 
 
-def _record(now: str) -> Column:
+def _record(now: str, run: str) -> Column:
     """One record with a fresh header; the writer adds the two closing line ends."""
     revisit = F.col("original").isNotNull()
     name = lambda page: F.concat(F.lit(f"<{_PAGE}"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
@@ -58,14 +58,14 @@ def _record(now: str) -> Column:
     block = F.when(revisit, "").otherwise(F.col("html"))
     target = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "")
     return F.concat(F.concat_ws(
-        "\r\n", F.lit("WARC/1.1"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        "\r\n", F.lit(f"{_VERSION}{_RUN}{run}"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", name(F.col("page_id"))), line("WARC-Date", F.lit(now)),
         line("WARC-Target-URI", target), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(revisit, line("WARC-Refers-To", name(F.col("original")))),
         F.when(revisit, line("WARC-Profile", F.lit(
             "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         line("Content-Type", F.lit("text/html; charset=utf-8")),
-        line("Content-Length", F.octet_length(block).cast("string"))), F.lit("\r\n\r\n"), block)
+        line("Content-Length", F.octet_length(block).cast("string"))), F.lit(_END), block)
 
 
 def write_archives(pages: DataFrame, path: str, now: str, least_bytes: int = 0) -> None:
@@ -75,42 +75,43 @@ def write_archives(pages: DataFrame, path: str, now: str, least_bytes: int = 0)
 
     A null payload is empty.  Rows that repeat the smallest ``page_id`` of a
     payload are responses too, and so are rows without an id."""
-    (resolve_revisits(pages, least_bytes).select(_record(now).alias("value")).write
-     .option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path))
+    run = f"<{uuid.uuid4().urn}>"
+    (resolve_revisits(pages, least_bytes).select(_record(now, run).alias("value")).write
+     .option("lineSep", _END).text(path))
+
+
+def _field(name: str) -> Column:
+    """A field of the header, null if it isn't there."""
+    return F.nullif(F.regexp_extract("head", rf"(?:^|\r\n){name}: ([^\r]*)", 1), F.lit(""))
+
+
+def _page(name: str) -> Column:
+    return F.nullif(F.regexp_extract(_field(name), f"<{_PAGE}(.*)>", 1), F.lit("")).cast("long")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All records below ``path``: ``page_id``, ``record_type``, ``refers_to``,
-    ``digest`` as the header states it, and of the payload itself ``payload`` and
-    ``payload_bytes`` (null for revisits).  A payload that doesn't match its
-    digest raises an error."""
-    def records(content: bytes) -> Iterator[tuple]:
-        at = 0
-        while head := _HEAD.match(content, at):
-            fields = dict(line.split(b": ", 1) for line in head[1].split(b"\r\n"))
-            end = head.end() + int(fields[b"Content-Length"])
-            payload, at = content[head.end():end], end + 4
-            page, origin = (fields.get(key, b"")[len(_PAGE) + 1:-1].decode() or None
-                            for key in (b"WARC-Record-ID", b"WARC-Refers-To"))
-            kind, digest = fields[b"WARC-Type"].decode(), fields[b"WARC-Payload-Digest"][5:].decode()
-            if kind == "revisit":
-                yield page, kind, origin, digest, None, None
-                continue
-            if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                raise ValueError(f"page {page}: the payload doesn't match its digest")
-            yield page, kind, origin, digest, payload.decode(), str(len(payload))
-
-    names = ["page_id", "record_type", "refers_to", "digest", "payload", "payload_bytes"]
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                yield pd.DataFrame(list(records(content)), columns=names, dtype=object)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    found = files.select("content").mapInPandas(parse, ", ".join(f"{name} string" for name in names))
-    return found.withColumns({name: F.col(name).cast("long")
-                              for name in ("page_id", "refers_to", "payload_bytes")})
+    """All records that one run of :func:`write_archives` left below ``path``:
+    ``page_id``, ``record_type``, ``refers_to``, ``digest`` as the header states
+    it, and of the payload itself ``payload`` and ``payload_bytes`` (null for
+    revisits).  A payload that doesn't match its digest or length raises an error."""
+    lines = spark.read.option("lineSep", "\r\n").text(path)
+    # A file's first header comes before any payload that looks like one.
+    run = lines.where(F.col("_metadata.file_block_start") == 0).where(F.col("value").startswith(_RUN)).first()
+    # Each part holds a record from its second field on, then the start of the next one.
+    parts = (spark.read.option("lineSep", f"{run['value'] if run else _RUN}\r\n").text(path)
+             .where(F.col("value") != _VERSION)
+             .select(F.col("value").cast("binary").alias("value"), F.substring_index("value", _END, 1).alias("head")))
+    size = _field("Content-Length").cast("int")
+    records = parts.select(
+        _page("WARC-Record-ID").alias("page_id"), _field("WARC-Type").alias("record_type"),
+        _page("WARC-Refers-To").alias("refers_to"), F.regexp_replace(_field("WARC-Payload-Digest"), "^sha1:", "").alias("digest"),
+        size.alias("size"), F.substr("value", F.octet_length("head") + len(_END) + 1, size).alias("block"))
+    whole = (F.octet_length("block") == F.col("size")) & (base32_sha1(F.col("block")) == F.col("digest"))
+    wrong = F.concat(F.lit("a payload doesn't match its digest: page "), F.coalesce(F.col("page_id").cast("string"), F.lit("without id")))
+    payload = F.when(whole, F.col("block").cast("string")).otherwise(F.raise_error(wrong))
+    return (records.withColumn("payload", F.when(F.col("record_type") == "response", payload))
+            .select("page_id", "record_type", "refers_to", "digest", "payload",
+                    F.octet_length("payload").cast("long").alias("payload_bytes")))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
