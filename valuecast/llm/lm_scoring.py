@@ -5,10 +5,13 @@ cut a word into pieces a probability; a forward recursion sums over all of them.
 No piece crosses a word's edge, so the marginal probability of a document is the
 product over its words, and each distinct word needs the recursion only once.
 
-The training documents sharpen this.  Piece scores are adjusted to their distinct
-words, so that the lattice suits new words of the same kind, and known words count
-more: a word's probability is its count plus its lattice probability times the number of words seen once (which is
-how often new words turn up), over the sum of both.
+The training documents adjust the scores: a piece counts as often as the lattice
+expects it in their words, and the vocabulary's own scores are the prior.  After
+each word the text ends with the share that ends have among all tokens.
+
+A second score mixes in whole words: a word's probability is its count plus its
+lattice probability times the number of words seen once (which is how often new
+words turn up), over the sum of both.
 """
 
 from __future__ import annotations
@@ -57,11 +60,12 @@ class Lattice:
 
     What a word shares with the one before it is computed once.  ``reached`` holds
     the log of the summed probability of all ways to cut each beginning of the
-    current word.  For the pieces expected in all words so far, ``times``, each
-    word's weight flows back along the ways that led to it when it is left."""
+    current word.  When ``fitting``, each word's weight flows back along the ways
+    that led to it when it is left, which gives ``times``, the pieces expected in
+    all words so far; otherwise the ways aren't kept."""
 
-    def __init__(self, scores: dict[str, float]):
-        self.scores, self.longest = scores, max(map(len, scores))
+    def __init__(self, scores: dict[str, float], fitting: bool = False):
+        self.scores, self.longest, self.fitting = scores, max(map(len, scores)), fitting
         self.text, self.reached, self.ways, self.weight = "", [0.0], [[]], [0.0]
         self.times: defaultdict[str, float] = defaultdict(float)
 
@@ -75,11 +79,14 @@ class Lattice:
                 scores[f"<0x{byte:02X}>"] for byte in character.encode("utf-8", "replace"))))
         best = max(way[2] for way in ways)
         reached.append(best + log(sum([exp(way[2] - best) for way in ways])))
-        self.ways.append(ways)
-        self.weight.append(0.0)
+        if self.fitting:
+            self.ways.append(ways)
+            self.weight.append(0.0)
 
     def leave(self, length: int = 0) -> None:
         """Go back to the first ``length`` characters."""
+        if not self.fitting:
+            del self.reached[length + 1:]
         while len(self.reached) > length + 1:
             total, ways, weight = self.reached.pop(), self.ways.pop(), self.weight.pop()
             if weight:
@@ -95,24 +102,25 @@ class Lattice:
         for end in range(len(self.reached), len(text) + 1):
             self._step(text, end)
         self.text = text
-        self.weight[-1] += weight
+        if self.fitting:
+            self.weight[-1] += weight
         return self.reached[-1]
 
 
 def _adapted(words: DataFrame, scores: dict[str, float]) -> dict[str, float]:
-    """Scores that fit the distinct training words, with the vocabulary's own as
-    prior: the pieces expected in those words, counted on all of them."""
+    """Scores that fit the training words, with the vocabulary's own as prior: the
+    pieces expected in those words, counted on all of them."""
     shared = words.sparkSession.sparkContext.broadcast(scores)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice = Lattice(shared.value)
+        lattice = Lattice(shared.value, fitting=True)
         for batch in batches:
-            for word in batch["word"]:
-                lattice.log_marginal(word, 1.0)
+            for word, times in zip(batch["word"], batch["times"], strict=True):
+                lattice.log_marginal(word, float(times))
         lattice.leave()
         yield pd.DataFrame(lattice.times.items(), columns=["piece", "times"])
 
-    counts = (words.where("times > 0").select("word").mapInPandas(count, "piece string, times double")
+    counts = (words.where("times > 0").mapInPandas(count, "piece string, times double")
               .groupBy("piece").agg(F.sum("times").alias("times")).collect())
     found = {row["piece"]: row["times"] for row in counts if row["piece"]}
     total = sum(found.values()) + PRIOR_PIECES
@@ -161,8 +169,9 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str) -> Data
     Tokens are the words, with A-Z lower-cased, and one end.  Returns per row
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability by word counts
-    plus one) and ``score`` (by the lattice and the counts).  A null text is
-    empty: just the end.  Repeated rows count, and are scored, each.  A null
+    plus one), ``score`` (log10 probability under the lattice) and ``mixed_score``
+    (by the lattice and the counts of whole words).  A null text is empty: just the
+    end.  Repeated rows count, and are scored, each.  A null
     ``held_out`` counts as false.
     """
     docs = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -172,16 +181,18 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str) -> Data
     total, distinct, once = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > 0),
                                       F.count_if(F.col("times") == 1)).first()
     total, distinct, new = total + ends, distinct + (ends > 0), max(1, once)
+    stop = (ends + 1) / (total + 2)
     base = F.log10((F.col("times") + 1) / F.lit(float(total + distinct + 1)))
-    model = F.log10((F.col("times") + F.exp("lattice") * new) / F.lit(float(total + new)))
+    cuts = F.col("lattice") / log(10) + log10(1 - stop)
+    known = F.log10((F.col("times") + F.exp("lattice") * new) / F.lit(float(total + new)))
     unseen = (F.col("lattice") + log(new / (total + new))) / log(10)
     words = words.select("word", F.least("times", F.lit(1)).cast("int").alias("known"), base.alias("base"),
-                         F.when(F.col("times") > 0, model).otherwise(unseen).alias("model"), "times")
+                         cuts.alias("cuts"), F.when(F.col("times") > 0, known).otherwise(unseen).alias("mixed"), "times")
     common = F.col("times") >= max(1.0, total / MOST_COMMON)
-    table = {row["word"].encode(): (row["base"], row["model"]) for row in
-             words.where(common).select("word", "base", "model").collect()}
+    table = {row["word"].encode(): (row["base"], row["cuts"], row["mixed"]) for row in
+             words.where(common).select("word", "base", "cuts", "mixed").collect()}
     shared = docs.sparkSession.sparkContext.broadcast(table)
-    end = (log10((ends + 1) / (total + distinct + 1)), log10((ends + 1) / (total + new + 1)))
+    end = (log10((ends + 1) / (total + distinct + 1)), log10(stop), log10((ends + 1) / (total + new + 1)))
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
@@ -194,13 +205,13 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str) -> Data
                 rest = Counter(word for word in words if word not in known) if len(found) < len(words) else {}
                 rows.append((len(words) + 1, len(found) + (ends > 0), *sums,
                              [word.decode() for word in rest], list(rest.values())))
-            sums = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "model", "rest", "times"])
+            sums = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "cuts", "mixed", "rest", "times"])
             yield sums.assign(doc_id=batch["doc_id"].to_numpy(), held_out=batch["held_out"].to_numpy())
 
     # Ids travel as text: pandas would turn a column with nulls into floats.
     parts = stored(docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
         add, "doc_id string, held_out boolean, n_tokens long, n_known long, base double, "
-        "model double, rest array<string>, times array<long>")
+        "cuts double, mixed double, rest array<string>, times array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "parts")
     times = F.col("r.times")
     rest = (parts.select("row", F.explode(F.arrays_zip(F.col("rest").alias("word"), "times")).alias("r"))
@@ -208,12 +219,13 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str) -> Data
             .join(words.where(~common).drop("times"), "word")
             .groupBy("row").agg(F.sum(F.col("n") * F.col("known")).alias("more_known"),
                                 F.sum(F.col("n") * F.col("base")).alias("more_base"),
-                                F.sum(F.col("n") * F.col("model")).alias("more_model")))
+                                F.sum(F.col("n") * F.col("cuts")).alias("more_cuts"),
+                                F.sum(F.col("n") * F.col("mixed")).alias("more_mixed")))
     plus = lambda part: F.col(part) + F.coalesce(f"more_{part.removeprefix('n_')}", F.lit(0))
     return (parts.drop("rest", "times").join(rest, "row", "left")
             .select(F.col("doc_id").cast("long").alias("doc_id"), "held_out", "n_tokens",
                     plus("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    plus("base").alias("base_score"), plus("model").alias("score")))
+                    plus("base").alias("base_score"), plus("cuts").alias("score"), plus("mixed").alias("mixed_score")))
 
 
 def document_likelihoods(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:

@@ -167,10 +167,13 @@ def quality_scores(documents: DataFrame, labels: DataFrame, held_out: Column,
                   .mapInPandas(measure, "doc_id string, features array<double>")
                   .select(F.col("doc_id").cast("long").alias("doc_id"), "features")
                   .select("doc_id", "features", marked), "features")
-    learned = (rows.where("not held_out").join(labels.where("quality is not null")
+    labelled = rows.where("not held_out").join(labels.where("quality is not null")
                                                .select("doc_id", "quality"), "doc_id")
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-               .select("features", "quality").toPandas())
+    # Tasks pass on little more than the rows needed: a share of the range of hashes.
+    share = (training_rows + 6 * training_rows ** 0.5) / max(1, labelled.count())
+    order = F.xxhash64("doc_id")
+    learned = (labelled.where(order / 2.0 ** 64 + 0.5 <= min(1.0, share)).orderBy(order, "doc_id")
+               .limit(training_rows).select("features", "quality").toPandas())
     features = np.array(learned["features"].tolist()).reshape(-1, len(FEATURES))
     shared = rows.sparkSession.sparkContext.broadcast(fit(features, learned["quality"].to_numpy(float)))
 
