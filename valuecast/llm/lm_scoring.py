@@ -189,19 +189,20 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str) -> Data
     words = words.select("word", F.least("times", F.lit(1)).cast("int").alias("known"), base.alias("base"),
                          cuts.alias("cuts"), F.when(F.col("times") > 0, known).otherwise(unseen).alias("mixed"), "times")
     common = F.col("times") >= max(1.0, total / MOST_COMMON)
-    table = {row["word"].encode(): (row["base"], row["cuts"], row["mixed"]) for row in
-             words.where(common).select("word", "base", "cuts", "mixed").collect()}
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    table = words.where(common).select("word", "base", "cuts", "mixed").toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        ({word.encode(): place for place, word in enumerate(table["word"])},
+         table[["base", "cuts", "mixed"]].to_numpy(float)))
     end = (log10((ends + 1) / (total + distinct + 1)), log10(stop), log10((ends + 1) / (total + new + 1)))
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
+        known, scores = shared.value
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 words = folded_words(text)
                 found = [known[word] for word in words if word in known]
-                sums = np.array([*found, end]).sum(axis=0)
+                sums = scores[np.array(found, int)].sum(axis=0) + end
                 rest = Counter(word for word in words if word not in known) if len(found) < len(words) else {}
                 rows.append((len(words) + 1, len(found) + (ends > 0), *sums,
                              [word.decode() for word in rest], list(rest.values())))
