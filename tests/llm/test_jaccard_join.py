@@ -6,6 +6,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from valuecast.llm import jaccard_join
 from valuecast.llm.jaccard_join import jaccard_groups, linked_sets, without_near_copies
 
 
@@ -60,3 +61,14 @@ def test_many_sets_are_compared_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (first == np.arange(4000) % 40).all() and peak < 100e6
+
+
+def test_few_texts_are_held_at_once(spark, monkeypatch):
+    # Made-up texts; with Spark's own batch size a task would hold all of them.
+    name, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before, stored = spark.conf.get(name), jaccard_join.stored
+    monkeypatch.setattr(jaccard_join, "stored", lambda df, to: seen.append(int(spark.conf.get(name))) or stored(df, to))
+    docs = spark.createDataFrame([(k, f"one two three four five {k % 2}") for k in range(6)], "doc_id long, text string")
+    groups = jaccard_join.jaccard_groups(docs, 3, 90)
+    assert sorted(row.component_id for row in groups.collect()) == [0, 0, 0, 1, 1, 1]
+    assert seen and max(seen) <= 1000 and spark.conf.get(name) == before

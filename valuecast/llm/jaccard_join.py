@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from valuecast.llm.components import connected_components
-from valuecast.llm.storage import small_side, stored
+from valuecast.llm.storage import small_batches, small_side, stored
 from valuecast.llm.words import WHITE_SPACE, folded_words, shingle_hashes
 
 #: Shingles are counted in this many buckets; the counts only order the
@@ -315,11 +315,12 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
                docs.select(F.greatest(words - width + 1, F.lit(1)).alias("size"))
                .where(F.col("size") <= MOST_ENUMERATED).groupBy("size").count().collect()}
     limit = enumeration_limit(by_size, percent)
-    profiles = stored(_profiles(docs, width, percent, limit, _shingle_counts(docs, width)),
-                      "profiles")
-    links = (_links_by_subsets(profiles, percent)
-             .union(_links_by_lists(docs, profiles, width, percent)))
-    groups = stored(connected_components(links), "groups")
+    with small_batches(documents.sparkSession):
+        profiles = stored(_profiles(docs, width, percent, limit, _shingle_counts(docs, width)),
+                          "profiles")
+        links = (_links_by_subsets(profiles, percent)
+                 .union(_links_by_lists(docs, profiles, width, percent)))
+        groups = stored(connected_components(links), "groups")
     return (profiles.select("doc_id", "row_key", "size", "set_key")
             .join(groups, profiles["set_key"] == groups["node"], "left")
             .select("doc_id", "row_key", "size",

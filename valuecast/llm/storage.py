@@ -6,7 +6,10 @@ the tasks it was running, never the stages before the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuecast.session import work_dir
@@ -26,3 +29,17 @@ def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` (a stored table of short rows) marked for broadcast if it has at
     most ``most`` rows; otherwise unchanged, so that the join shuffles."""
     return F.broadcast(df) if df.count() <= most else df
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
+    """Jobs that run in here pass at most ``rows`` rows at once to Python.  Every task
+    holds a batch several times over, in the JVM and in Python, and Spark's 10,000
+    whole texts can take hundreds of megabytes."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
