@@ -95,3 +95,15 @@ def test_train_test_assignment_share(spark):
     again = finance.train_test_assignment(spark, ROOT).toPandas()
     assert got.sort_values("client_id").split.tolist() == \
         again.sort_values("client_id").split.tolist()
+
+
+def test_device_sketches_are_small_and_count_empty_names(spark, tmp_path):
+    # Made-up sessions.
+    rows = [(1, "", "a"), (1, "x", "a"), (1, "X", None), (2, None, None)]
+    spark.createDataFrame(rows, "client_id long, device_id string, product string").write.parquet(
+        str(tmp_path / "client_sessions.parquet"))
+    df = activity.approx_distinct_devices(spark, str(tmp_path))
+    assert sorted(map(tuple, df.collect())) == [(1, 3, 3, 1), (2, 1, 0, 0)]
+    # A player's partial estimate is no row of thousands of registers.
+    partial = df._jdf.queryExecution().sparkPlan().children().head()
+    assert partial.output().size() < 10

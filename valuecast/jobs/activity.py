@@ -3,9 +3,10 @@ and sessions; session time parsing; correlations and aggregation specs."""
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuecast.functions import elapsed_seconds, parse_utc_timestamp
@@ -129,13 +130,23 @@ def session_duration_features(spark: SparkSession, root: str,
 
 def approx_distinct_devices(spark: SparkSession, root: str,
                             rsd: float = 0.01) -> DataFrame:
-    """Per player: sessions and HyperLogLog++ estimates of distinct devices
-    and products (relative standard deviation ``rsd``)."""
+    """Per player: sessions and HyperLogLog estimates of distinct devices and
+    products (relative standard deviation ``rsd``).
+
+    A sketch lists its values until there are enough of them to fill registers,
+    so that players with a few devices take a few bytes each."""
+    registers = max(4, min(21, math.ceil(2 * math.log2(1.04 / rsd))))
+
+    def estimate(column: str) -> Column:
+        # Sketches skip empty strings, which are values too.
+        value = F.concat(F.lit("="), F.col(column).cast("string"))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, registers))
+
     s = table(spark, root, "client_sessions")
     return s.groupBy(ENTITY).agg(
         F.count("*").alias("sessions"),
-        F.approx_count_distinct("device_id", rsd).alias("devices_approx"),
-        F.approx_count_distinct("product", rsd).alias("products_approx"))
+        estimate("device_id").alias("devices_approx"),
+        estimate("product").alias("products_approx"))
 
 
 def _sources(spark: SparkSession, root: str):
