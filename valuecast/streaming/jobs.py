@@ -41,39 +41,60 @@ def casino_hourly_totals(rows: DataFrame) -> DataFrame:
         F.count_if(F.col("is_bonus")).alias("bonus_rows"))
 
 
-_MILESTONE_OUT = "client_id long, ftd timestamp, std timestamp"
-_MILESTONE_STATE = "first long, second long"
+_MILESTONE_OUT = "client_id long, ftd long, std long"
+_MILESTONE_STATE = "players binary"
+#: Players share this many states.  A checkpoint only fits the number it began with.
+_MILESTONE_GROUPS = 1024
+_NONE = np.iinfo(np.int64).max
 
 
 def milestones_stream(rows: DataFrame) -> DataFrame:
     """Per player: first and second row times (equal on a tie), kept in the
-    state store as the two smallest times seen, late rows included."""
+    state store as the two smallest times seen, late rows included.
+
+    A state holds the players of one group, so that a call works on thousands of
+    players at once."""
+    none = _NONE
+
     # Defined here so that it travels to the Python workers by value.
-    def two_smallest(key: tuple, pdfs: Iterator[pd.DataFrame],
-                     state: GroupState) -> Iterator[pd.DataFrame]:
-        best: list[int] = []
+    def two_smallest(player: np.ndarray, time: np.ndarray) -> np.ndarray:
+        """A row for each player: its id and two smallest times."""
+        order = np.lexsort((time, player))
+        player, time = player[order], time[order]
+        first = np.flatnonzero(np.diff(player, prepend=player[0] - 1))
+        last = np.append(first[1:], len(player)) - 1
+        second = np.where(first < last, time[np.minimum(first + 1, len(time) - 1)], none)
+        return np.column_stack([player[first], time[first], second])
+
+    def update(key: tuple, pdfs: Iterator[pd.DataFrame],
+               state: GroupState) -> Iterator[pd.DataFrame]:
+        found = np.empty((0, 3), np.int64)
         if state.exists:
-            first, second = state.get
-            best = [v for v in (first, second) if v is not None]
+            found = np.frombuffer(state.get[0], np.int64).reshape(-1, 3)
+        before = found
         for pdf in pdfs:
-            ts = pdf["_us"].to_numpy(dtype=np.int64)
-            if len(ts) > 2:
-                ts = np.partition(ts, 1)[:2]
-            best = sorted(best + [int(t) for t in ts])[:2]
-        first = best[0] if best else None
-        second = best[1] if len(best) > 1 else None
-        state.update((first, second))
-        yield pd.DataFrame({
-            ENTITY: [int(key[0])],
-            "ftd": [pd.Timestamp(first, unit="us", tz="UTC")],
-            "std": [pd.Timestamp(second, unit="us", tz="UTC")
-                    if second is not None else pd.NaT]})
-
-    prepared = rows.select(ENTITY, F.unix_micros(HOUR).alias("_us")) \
-        .where(F.col("_us").isNotNull())
-    return prepared.groupBy(ENTITY).applyInPandasWithState(
-        two_smallest, _MILESTONE_OUT, _MILESTONE_STATE, "update",
-        GroupStateTimeout.NoTimeout)
+            if not len(pdf):
+                continue
+            known = found[found[:, 2] != none]
+            found = two_smallest(
+                np.concatenate([found[:, 0], known[:, 0], pdf[ENTITY].to_numpy(np.int64)]),
+                np.concatenate([found[:, 1], known[:, 2], pdf["_us"].to_numpy(np.int64)]))
+        state.update((found.tobytes(),))
+        # Both are in order of players, and no player ever leaves.
+        old = np.full_like(found, none)
+        old[np.searchsorted(found[:, 0], before[:, 0])] = before
+        changed = found[(found != old).any(axis=1)]
+        yield pd.DataFrame({ENTITY: changed[:, 0], "ftd": changed[:, 1], "std": changed[:, 2]})
+
+    prepared = rows.select(
+        F.pmod(F.xxhash64(ENTITY), F.lit(_MILESTONE_GROUPS)).alias("group"),
+        ENTITY, F.unix_micros(HOUR).alias("_us")) \
+        .where(F.col("_us").isNotNull() & F.col(ENTITY).isNotNull())
+    found = prepared.groupBy("group") \
+        .applyInPandasWithState(update, _MILESTONE_OUT, _MILESTONE_STATE, "update",
+                                GroupStateTimeout.NoTimeout)
+    return found.select(ENTITY, F.timestamp_micros("ftd").alias("ftd"),
+                        F.when(F.col("std") != none, F.timestamp_micros("std")).alias("std"))
 
 
 def run_upserting(stream: DataFrame, table_path: str, checkpoint: str,
